@@ -19,6 +19,7 @@ from moderato.functions.text import (
     clean_after_nfc,
     guard,
     is_whitespace_piece,
+    lexicon_form,
     lexicon_forms,
     nfc,
     pieces,
@@ -78,12 +79,19 @@ def censor(messages: DataFrame, lexicon: list[str], text_col: str = "text") -> D
 
     Needs ``nfc_text``. Without a match the display is the text itself; null gives ''.
     """
-    pairs = piece_pairs(text_col)
-    replaced = F.transform(pairs, lambda p: F.when(_is_hit(p, lexicon), F.lit(MASK)).otherwise(p["orig"]))
-    masked = F.size(F.filter(pairs, lambda p: _is_hit(p, lexicon)))
-    return messages.withColumn("masked", masked).withColumn(
-        "display",
-        F.when(F.col("masked") == 0, guard(F.col(text_col))).otherwise(F.array_join(replaced, "")),
+    flagged = messages.withColumn(
+        "_pieces",
+        F.transform(piece_pairs(text_col), lambda p: F.struct(p["orig"].alias("orig"), _is_hit(p, lexicon).alias("hit"))),
+    )
+    replaced = F.transform("_pieces", lambda p: F.when(p["hit"], F.lit(MASK)).otherwise(p["orig"]))
+    masked = F.size(F.filter("_pieces", lambda p: p["hit"]))
+    return (
+        flagged.withColumn("masked", masked)
+        .withColumn(
+            "display",
+            F.when(F.col("masked") == 0, guard(F.col(text_col))).otherwise(F.array_join(replaced, "")),
+        )
+        .drop("_pieces")
     )
 
 
@@ -149,28 +157,32 @@ def tokenize_spans(messages: DataFrame, id_col: str = "msg_id", text_col: str =
     return token_rows(with_nfc(messages, text_col), id_col, text_col).drop("nfc_word")
 
 
-def score_tokens_and_docs(base: DataFrame, tokens: DataFrame, id_col: str, model: nb.NaiveBayesModel) -> tuple[DataFrame, DataFrame]:
-    """Per message the margin of clean(text); per token the summed log-odds of clean(token).
+def piece_rows(base: DataFrame, id_col: str, text_col: str, lexicon: list[str]) -> DataFrame:
+    """Every white-space and token piece of every message, cleaned once.
 
-    One word-score table serves both: every distinct cleaned word is expanded and
-    scored once, then joined back to documents and to tokens.
+    Columns: id, ppos (piece order), orig, is_token, start (code-point offset in
+    the original text), cleaned_words (words of clean(token), [] for white
+    space) and toxic (a cleaned word, stripped to the lexicon alphabet, is listed).
     """
-    doc_words = base.select(id_col, F.explode(words(clean_after_nfc(F.col("nfc_text")))).alias("word"))
-    tok_words = tokens.select(id_col, "pos", F.explode(words(clean_after_nfc(F.col("nfc_word")))).alias("word"))
-    vocab = doc_words.select("word").union(tok_words.select("word")).distinct()
-    units = cut_lineage(nb.word_units(vocab, model.weights, model.n_min, model.n_max))
-    margins = (
-        doc_words.join(units, "word", "left")
-        .groupBy(id_col)
-        .agg(F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("_units"))
-        .select(id_col, (F.col("_units") / F.lit(nb.WEIGHT_SCALE) + F.lit(model.margin_offset)).alias("margin"))
-    )
-    token_scores = (
-        tok_words.join(units, "word", "left")
-        .groupBy(id_col, "pos")
-        .agg((F.sum(F.coalesce(F.col("units"), F.lit(0))) / F.lit(nb.WEIGHT_SCALE)).alias("score"))
+    exploded = base.select(id_col, F.posexplode(piece_pairs(text_col)).alias("ppos", "piece"))
+    before = Window.partitionBy(id_col).orderBy("ppos").rowsBetween(Window.unboundedPreceding, -1)
+    is_token = ~is_whitespace_piece(F.col("piece.orig"))
+    rows = exploded.select(
+        id_col,
+        "ppos",
+        F.col("piece.orig").alias("orig"),
+        is_token.alias("is_token"),
+        F.coalesce(F.sum(F.length("piece.orig")).over(before), F.lit(0)).cast("int").alias("start"),
+        F.when(is_token, words(clean_after_nfc(F.col("piece.norm"))))
+        .otherwise(F.array().cast("array<string>"))
+        .alias("cleaned_words"),
     )
-    return margins, token_scores
+    toxic = F.exists("cleaned_words", lambda w: in_lexicon(lexicon_form(w), lexicon))
+    return rows.withColumn("toxic", toxic)
+
+
+def _units_to_score(units: Column) -> Column:
+    return units / F.lit(nb.WEIGHT_SCALE)
 
 
 def explain(
@@ -182,49 +194,74 @@ def explain(
     text_col: str = "text",
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """Verdict and one scored span per original token, for one row per message id.
+    """Verdict, masked text and one scored span per original token, one row per message id.
 
     Output: id, kept columns, text, display, margin, p_toxic, blocked (p_toxic >=
-    threshold; null without a threshold), spans, flagged (blocked or any toxic
-    span). A span's ``toxic`` is the lexicon match, never the sign of its score.
+    threshold; null without a threshold), flagged (blocked or any toxic span) and
+    spans. A span's ``toxic`` is the lexicon match, never the sign of its score.
+
+    Each piece is cleaned once; its words are scored through one word-score table
+    (every distinct word expanded once). The message margin is the sum of its
+    tokens' scores, which equals the score of the whole cleaned text unless a tag
+    can span white space; messages holding both '<' and '>' are therefore scored
+    from their whole cleaned text instead.
     """
     keep = [c for c in (keep or []) if c not in (id_col, text_col)]
-    base = cut_lineage(censor(with_nfc(messages.select(id_col, text_col, *keep), text_col), lexicon, text_col))
-    tokens = token_rows(base, id_col, text_col).withColumn("toxic", token_matches(F.col("nfc_word"), lexicon))
-    margins, token_scores = score_tokens_and_docs(base, tokens, id_col, model)
-    span = F.struct(
-        F.col("pos"),
-        F.col("word"),
-        F.col("start"),
-        F.col("end"),
-        F.coalesce(F.col("score"), F.lit(0.0)).alias("score"),
-        F.col("toxic"),
+    base = cut_lineage(with_nfc(messages.select(id_col, text_col, *keep), text_col))
+    pieces_df = cut_lineage(piece_rows(base, id_col, text_col, lexicon))
+    has_tag = F.col("nfc_text").contains("<") & F.col("nfc_text").contains(">")
+
+    tok_words = pieces_df.select(id_col, "ppos", F.explode("cleaned_words").alias("word"))
+    doc_words = base.filter(has_tag).select(
+        id_col, F.explode(words(clean_after_nfc(F.col("nfc_text")))).alias("word")
     )
-    spans = (
-        tokens.join(token_scores, [id_col, "pos"], "left")
+    vocab = tok_words.select("word").union(doc_words.select("word")).distinct()
+    units = cut_lineage(nb.word_units(vocab, model.weights, model.n_min, model.n_max))
+    token_units = (
+        tok_words.join(units, "word", "left")
+        .groupBy(id_col, "ppos")
+        .agg(F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("units"))
+    )
+    doc_units = (
+        doc_words.join(units, "word", "left")
         .groupBy(id_col)
-        .agg(F.array_sort(F.collect_list(span)).alias("_spans"))
-        .select(
-            id_col,
-            F.transform(
-                "_spans",
-                lambda s: F.struct(
-                    s["word"].alias("word"), s["start"].alias("start"), s["end"].alias("end"),
-                    s["score"].alias("score"), s["toxic"].alias("toxic"),
-                ),
-            ).alias("spans"),
-        )
+        .agg(F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("doc_units"))
+    )
+    piece = F.struct(
+        "ppos", "orig", "is_token", "start", "toxic",
+        F.coalesce(F.col("units"), F.lit(0)).alias("units"),
+    )
+    assembled = (
+        pieces_df.join(token_units, [id_col, "ppos"], "left")
+        .groupBy(id_col)
+        .agg(F.array_sort(F.collect_list(piece)).alias("_pieces"), F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("token_units"))
+    )
+    tokens = F.filter("_pieces", lambda p: p["is_token"])
+    spans = F.transform(
+        tokens,
+        lambda p: F.struct(
+            p["orig"].alias("word"),
+            p["start"].alias("start"),
+            (p["start"] + F.length(p["orig"])).cast("int").alias("end"),
+            _units_to_score(p["units"]).alias("score"),
+            p["toxic"].alias("toxic"),
+        ),
+    )
+    display = F.array_join(F.transform("_pieces", lambda p: F.when(p["toxic"], F.lit(MASK)).otherwise(p["orig"])), "")
+    out = (
+        base.join(assembled.select(id_col, "token_units", display.alias("_display"), spans.alias("spans")), id_col, "left")
+        .join(doc_units, id_col, "left")
     )
-    margin = F.coalesce(F.col("margin"), F.lit(model.margin_offset))
+    units_sum = F.when(has_tag, F.coalesce(F.col("doc_units"), F.lit(0))).otherwise(F.coalesce(F.col("token_units"), F.lit(0)))
+    margin = _units_to_score(units_sum) + F.lit(model.margin_offset)
     p_toxic = nb.probability(F.col("margin"))
     blocked = p_toxic >= F.lit(threshold) if threshold is not None else F.lit(None).cast("boolean")
     out = (
-        base.join(margins, id_col, "left")
-        .join(spans, id_col, "left")
-        .withColumn("margin", margin)
+        out.withColumn("margin", margin)
         .withColumn("p_toxic", p_toxic)
         .withColumn("blocked", blocked)
         .withColumn("spans", F.coalesce(F.col("spans"), F.array().cast(SPAN_TYPE)))
+        .withColumn("display", F.coalesce(F.col("_display"), guard(F.col(text_col))))
     )
     flagged = F.coalesce(F.col("blocked"), F.lit(False)) | F.exists("spans", lambda s: s["toxic"])
     return out.withColumn("flagged", flagged).select(

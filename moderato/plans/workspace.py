@@ -39,8 +39,9 @@ class Workspace:
         return spread(self.table("chat_messages"))
 
     def messages(self, *columns: str) -> DataFrame:
-        """One row per msg_id with ``columns`` (received_at is the first delivery's)."""
-        return distinct_messages(self.chat.select("msg_id", *columns), *columns)
+        """One row per msg_id with ``columns``, taken from its first delivery."""
+        needed = ["msg_id", "received_at", *[c for c in columns if c != "received_at"]]
+        return distinct_messages(self.chat.select(*needed), *columns)
 
     @cached_property
     def lexicon(self) -> DataFrame:

@@ -19,15 +19,16 @@ CHAT_SCHEMA = (
 def dedupe_deliveries(chat: DataFrame) -> DataFrame:
     """One row per msg_id with its delivery count and first and last receive times.
 
-    Deliveries of one msg_id agree in room, sender, send time and text, so any of
-    them supplies those values. Partial aggregation collapses repeats before the
+    Deliveries of one msg_id should agree in room, sender, send time and text;
+    where they do not, the first delivery's values are kept, so the result never
+    depends on row order. Partial aggregation collapses repeats before the
     shuffle by msg_id.
     """
     return chat.groupBy("msg_id").agg(
-        F.any_value("room_id").alias("room_id"),
-        F.any_value("user_id").alias("user_id"),
-        F.any_value("sent_at").alias("sent_at"),
-        F.any_value("text").alias("text"),
+        F.min_by("room_id", "received_at").alias("room_id"),
+        F.min_by("user_id", "received_at").alias("user_id"),
+        F.min_by("sent_at", "received_at").alias("sent_at"),
+        F.min_by("text", "received_at").alias("text"),
         F.count(F.lit(1)).alias("deliveries"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
@@ -35,9 +36,9 @@ def dedupe_deliveries(chat: DataFrame) -> DataFrame:
 
 
 def distinct_messages(chat: DataFrame, *columns: str) -> DataFrame:
-    """One row per msg_id with ``columns``; ``received_at`` is the first delivery's."""
+    """One row per msg_id with ``columns``, all taken from its first delivery."""
     aggs = [
-        F.min(c).alias(c) if c == "received_at" else F.any_value(c).alias(c)
+        F.min(c).alias(c) if c == "received_at" else F.min_by(c, "received_at").alias(c)
         for c in columns
     ]
     return chat.groupBy("msg_id").agg(*aggs)
