@@ -13,6 +13,81 @@ from moderato.session import checkpoint_root, work_dir
 from moderato.sources import corpus as C
 
 
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
+# check the jobs below; each is named for what it computes.
+CANONICAL_SPLIT_SQL = "CASE WHEN split IN ('validation', 'valid') THEN 'dev' ELSE split END"
+
+TRAIN_SPLIT_ROWS_SQL = f"""
+SELECT comment_id, free_text, label_id, free_text AS text,
+       CASE WHEN label_id > 0 THEN 1 WHEN label_id <= 0 THEN 0 END AS label
+FROM comment_splits WHERE {CANONICAL_SPLIT_SQL} = 'train'
+"""
+
+ALL_SPLIT_ROWS_SQL = f"""
+SELECT {CANONICAL_SPLIT_SQL} AS split, comment_id, free_text, label_id, free_text AS text,
+       CASE WHEN label_id > 0 THEN 1 WHEN label_id <= 0 THEN 0 END AS label
+FROM comment_splits WHERE {CANONICAL_SPLIT_SQL} IN ('train', 'dev', 'test')
+"""
+
+CANONICAL_LABELS_SQL = f"""
+SELECT DISTINCT comment_id, {CANONICAL_SPLIT_SQL} AS split, coalesce(free_text, 'nan') AS text,
+       CASE WHEN label_id > 0 THEN 1 ELSE 0 END AS label
+FROM comment_splits
+WHERE {CANONICAL_SPLIT_SQL} IN ('train', 'dev', 'test') AND label_id IN (0, 1, 2)
+"""
+
+CLASS_COUNTS_SQL = f"""
+WITH corpus AS ({CANONICAL_LABELS_SQL}),
+splits(split) AS (VALUES ('train'), ('dev'), ('test')),
+counts AS (
+  SELECT split, count(*) AS n, count(*) FILTER (WHERE label = 0) AS clean,
+         count(*) FILTER (WHERE label = 1) AS toxic
+  FROM corpus GROUP BY split)
+SELECT s.split, coalesce(n, 0)::BIGINT AS n, coalesce(clean, 0)::BIGINT AS clean,
+       coalesce(toxic, 0)::BIGINT AS toxic,
+       CASE WHEN coalesce(n, 0) = 0 THEN 0.0 ELSE clean / n END AS clean_ratio,
+       CASE WHEN coalesce(n, 0) = 0 THEN 0.0 ELSE toxic / n END AS toxic_ratio
+FROM splits s LEFT JOIN counts c USING (split)
+"""
+
+TOXIC_BAND_SQL = f"""
+SELECT split, toxic_ratio, toxic_ratio BETWEEN 0.13 AND 0.22 AS in_band FROM ({CLASS_COUNTS_SQL})
+"""
+
+RAW_LABEL_COUNTS_SQL = f"""
+SELECT split, label_id, rows, distinct_comments, rows / sum(rows) OVER (PARTITION BY split) AS share
+FROM (SELECT {CANONICAL_SPLIT_SQL} AS split, label_id, count(*) AS rows,
+             count(DISTINCT comment_id) AS distinct_comments
+      FROM comment_splits GROUP BY 1, 2)
+"""
+
+# Python's white space: the Unicode White_Space property plus U+001C..U+001F.
+WHITESPACE_CLASS_SQL = (
+    "\\t\\n\\x{0B}\\x{0C}\\r\\x{1C}-\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
+)
+
+RAW_TEXT_LENGTHS_SQL = f"""
+SELECT DISTINCT comment_id, {CANONICAL_SPLIT_SQL} AS split, CASE WHEN label_id > 0 THEN 1 ELSE 0 END AS label,
+       length(coalesce(free_text, 'nan'))::BIGINT AS n_chars,
+       len(regexp_extract_all(coalesce(free_text, 'nan'), '[^{WHITESPACE_CLASS_SQL}]+'))::BIGINT AS n_tokens
+FROM comment_splits
+WHERE {CANONICAL_SPLIT_SQL} IN ('train', 'dev', 'test') AND label_id IN (0, 1, 2)
+"""
+
+TRAIN_LENGTH_SUMMARY_SQL = f"""
+WITH lengths AS ({RAW_TEXT_LENGTHS_SQL}),
+long AS (
+  SELECT label, 'n_chars' AS measure, n_chars::DOUBLE AS value FROM lengths WHERE split = 'train'
+  UNION ALL
+  SELECT label, 'n_tokens', n_tokens::DOUBLE FROM lengths WHERE split = 'train')
+SELECT label, measure, count(*)::BIGINT AS count, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+       quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM long GROUP BY label, measure
+"""
+
+
 def load_split(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
     """One canonical split of the raw corpus, every row as read; an unknown name fails."""
     return C.load_split(Workspace(spark, tables_dir).raw_corpus, split)

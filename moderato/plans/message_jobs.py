@@ -21,6 +21,15 @@ from moderato.sources import store
 from moderato.sources.chat import dedupe_deliveries as collapse_deliveries
 
 
+# Reference SQL (DuckDB dialect) for the delivery collapse, used by the tests.
+FIRST_DELIVERY_SUMMARY_SQL = """
+SELECT msg_id, arg_min_null(room_id, received_at) AS room_id, arg_min_null(user_id, received_at) AS user_id,
+       arg_min_null(sent_at, received_at) AS sent_at, arg_min_null(text, received_at) AS text,
+       count(*)::BIGINT AS deliveries, min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM chat_messages GROUP BY msg_id
+"""
+
+
 def dedupe_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per message with its delivery count and first and last receive times."""
     return collapse_deliveries(Workspace(spark, tables_dir).chat)

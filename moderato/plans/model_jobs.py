@@ -180,6 +180,37 @@ def split_metrics_at_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# Reference SQL (DuckDB dialect) for the majority baseline, used by the tests.
+MAJORITY_BASELINE_SQL = """
+WITH corpus AS (
+  SELECT DISTINCT comment_id,
+         CASE WHEN split IN ('validation', 'valid') THEN 'dev' ELSE split END AS split,
+         CASE WHEN label_id > 0 THEN 1 ELSE 0 END AS label
+  FROM comment_splits
+  WHERE CASE WHEN split IN ('validation', 'valid') THEN 'dev' ELSE split END IN ('train', 'dev', 'test')
+    AND label_id IN (0, 1, 2)),
+majority AS (
+  SELECT CASE WHEN count(*) FILTER (WHERE label = 1) > count(*) FILTER (WHERE label = 0) THEN 1 ELSE 0 END AS predicted
+  FROM corpus WHERE split = 'train'),
+splits(split) AS (VALUES ('dev'), ('test')),
+counts AS (
+  SELECT s.split, m.predicted,
+         count(c.comment_id) FILTER (WHERE c.label = 1 AND m.predicted = 1)::BIGINT AS tp,
+         count(c.comment_id) FILTER (WHERE c.label = 0 AND m.predicted = 1)::BIGINT AS fp,
+         count(c.comment_id) FILTER (WHERE c.label = 1 AND m.predicted = 0)::BIGINT AS fn,
+         count(c.comment_id) FILTER (WHERE c.label = 0 AND m.predicted = 0)::BIGINT AS tn
+  FROM splits s CROSS JOIN majority m LEFT JOIN corpus c ON c.split = s.split
+  GROUP BY s.split, m.predicted),
+scored AS (
+  SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+            CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall
+  FROM counts)
+SELECT split, predicted, tp, fp, fn, tn, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM scored
+"""
+
+
 def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A classifier that always predicts train's most frequent label, scored on dev and test."""
     ws = Workspace(spark, tables_dir)
