@@ -26,7 +26,7 @@ from moderato.functions.text import (
     words,
 )
 from moderato.operators import naive_bayes as nb
-from moderato.session import cut_lineage, size_bounded
+from moderato.session import broadcast_if_small, cut_lineage, reuse, size_bounded
 
 MASK = "***"
 MAX_LEXICON_WORDS = 100_000
@@ -157,28 +157,31 @@ def tokenize_spans(messages: DataFrame, id_col: str = "msg_id", text_col: str =
     return token_rows(with_nfc(messages, text_col), id_col, text_col).drop("nfc_word")
 
 
-def piece_rows(base: DataFrame, id_col: str, text_col: str, lexicon: list[str]) -> DataFrame:
-    """Every white-space and token piece of every message, cleaned once.
+def piece_rows(base: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every white-space and token piece of every message.
 
-    Columns: id, ppos (piece order), orig, is_token, start (code-point offset in
-    the original text), cleaned_words (words of clean(token), [] for white
-    space) and toxic (a cleaned word, stripped to the lexicon alphabet, is listed).
+    Columns: id, ppos (piece order), orig, norm (the NFC piece), is_token and
+    start (code-point offset in the original text, a running sum of piece
+    lengths in a window per message; the input is partitioned by message id, so
+    the window needs no shuffle).
     """
     exploded = base.select(id_col, F.posexplode(piece_pairs(text_col)).alias("ppos", "piece"))
     before = Window.partitionBy(id_col).orderBy("ppos").rowsBetween(Window.unboundedPreceding, -1)
-    is_token = ~is_whitespace_piece(F.col("piece.orig"))
-    rows = exploded.select(
+    return exploded.select(
         id_col,
         "ppos",
         F.col("piece.orig").alias("orig"),
-        is_token.alias("is_token"),
+        F.col("piece.norm").alias("norm"),
+        (~is_whitespace_piece(F.col("piece.orig"))).alias("is_token"),
         F.coalesce(F.sum(F.length("piece.orig")).over(before), F.lit(0)).cast("int").alias("start"),
-        F.when(is_token, words(clean_after_nfc(F.col("piece.norm"))))
-        .otherwise(F.array().cast("array<string>"))
-        .alias("cleaned_words"),
     )
+
+
+def token_table(distinct_tokens: DataFrame, lexicon: list[str]) -> DataFrame:
+    """(norm, cleaned_words, toxic) for distinct NFC tokens: each is cleaned once."""
+    cleaned = distinct_tokens.select("norm", words(clean_after_nfc(F.col("norm"))).alias("cleaned_words"))
     toxic = F.exists("cleaned_words", lambda w: in_lexicon(lexicon_form(w), lexicon))
-    return rows.withColumn("toxic", toxic)
+    return cleaned.withColumn("toxic", toxic)
 
 
 def _units_to_score(units: Column) -> Column:
@@ -207,34 +210,39 @@ def explain(
     from their whole cleaned text instead.
     """
     keep = [c for c in (keep or []) if c not in (id_col, text_col)]
-    base = cut_lineage(with_nfc(messages.select(id_col, text_col, *keep), text_col))
-    pieces_df = cut_lineage(piece_rows(base, id_col, text_col, lexicon))
+    base = reuse(with_nfc(messages.select(id_col, text_col, *keep), text_col))
+    pieces_df = reuse(piece_rows(base, id_col, text_col))
     has_tag = F.col("nfc_text").contains("<") & F.col("nfc_text").contains(">")
 
-    tok_words = pieces_df.select(id_col, "ppos", F.explode("cleaned_words").alias("word"))
+    # Distinct tokens are few next to token occurrences: clean, match and score
+    # each once, then attach the results to every occurrence with a hash join.
+    tokens = cut_lineage(token_table(pieces_df.filter("is_token").select("norm").distinct(), lexicon))
     doc_words = base.filter(has_tag).select(
         id_col, F.explode(words(clean_after_nfc(F.col("nfc_text")))).alias("word")
     )
-    vocab = tok_words.select("word").union(doc_words.select("word")).distinct()
-    units = cut_lineage(nb.word_units(vocab, model.weights, model.n_min, model.n_max))
-    token_units = (
-        tok_words.join(units, "word", "left")
-        .groupBy(id_col, "ppos")
-        .agg(F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("units"))
+    vocab = tokens.select(F.explode("cleaned_words").alias("word")).union(doc_words.select("word")).distinct()
+    units = nb.sized_word_units(vocab, model)
+    token_scores = (
+        tokens.select("norm", "toxic", F.explode_outer("cleaned_words").alias("word"))
+        .join(units, "word", "left")
+        .groupBy("norm")
+        .agg(F.any_value("toxic").alias("toxic"), F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("units"))
+    )
+    token_scores = broadcast_if_small(cut_lineage(token_scores), nb.MAX_BROADCAST_WORDS)
+
+    scored_pieces = pieces_df.join(token_scores, "norm", "left").select(
+        id_col, "ppos", "orig", "is_token", "start",
+        (F.col("is_token") & F.coalesce(F.col("toxic"), F.lit(False))).alias("toxic"),
+        F.when(F.col("is_token"), F.coalesce(F.col("units"), F.lit(0))).otherwise(F.lit(0)).alias("units"),
     )
     doc_units = (
         doc_words.join(units, "word", "left")
         .groupBy(id_col)
         .agg(F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("doc_units"))
     )
-    piece = F.struct(
-        "ppos", "orig", "is_token", "start", "toxic",
-        F.coalesce(F.col("units"), F.lit(0)).alias("units"),
-    )
-    assembled = (
-        pieces_df.join(token_units, [id_col, "ppos"], "left")
-        .groupBy(id_col)
-        .agg(F.array_sort(F.collect_list(piece)).alias("_pieces"), F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("token_units"))
+    piece = F.struct("ppos", "orig", "is_token", "start", "toxic", "units")
+    assembled = scored_pieces.groupBy(id_col).agg(
+        F.array_sort(F.collect_list(piece)).alias("_pieces"), F.sum("units").alias("token_units")
     )
     tokens = F.filter("_pieces", lambda p: p["is_token"])
     spans = F.transform(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from moderato.functions.text import char_ngrams, clean_text, words
 from moderato.operators.ngrams import word_ngrams
-from moderato.session import cut_lineage
+from moderato.session import broadcast_if_small, cut_lineage
 
 VARIANTS = ("complement", "multinomial")
 WEIGHT_SCALE = float(2**32)
@@ -161,6 +161,24 @@ def word_units(distinct_words: DataFrame, weights: DataFrame, n_min: int, n_max:
     )
 
 
+# Largest weight and word-score tables (rows, roughly 50 bytes each) sent whole to
+# every task; beyond these the joins shuffle both sides instead.
+MAX_BROADCAST_NGRAMS = 1_000_000
+MAX_BROADCAST_WORDS = 1_000_000
+
+
+def model_weights_for_join(model: NaiveBayesModel) -> DataFrame:
+    """The weight table, hinted for broadcast when its known size is within bounds."""
+    return broadcast_if_small(model.weights, MAX_BROADCAST_NGRAMS, rows=model.vocabulary_size)
+
+
+def sized_word_units(distinct_words: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """Word scores of ``distinct_words``, materialised and hinted for broadcast when
+    their counted size is within ``MAX_BROADCAST_WORDS``."""
+    units = cut_lineage(word_units(distinct_words, model_weights_for_join(model), model.n_min, model.n_max))
+    return broadcast_if_small(units, MAX_BROADCAST_WORDS)
+
+
 def probability(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
@@ -172,6 +190,10 @@ def score_words(doc_words: DataFrame, id_col: str, weights: DataFrame, n_min: in
     """
     distinct_words = doc_words.select("word").distinct()
     units = word_units(distinct_words, weights, n_min, n_max)
+    return _sum_units(doc_words, units, id_col, offset)
+
+
+def _sum_units(doc_words: DataFrame, units: DataFrame, id_col: str, offset: float) -> DataFrame:
     summed = (
         doc_words.join(units, "word", "left")
         .groupBy(id_col)
@@ -187,7 +209,8 @@ def predict(docs: DataFrame, model: NaiveBayesModel, id_col: str, cleaned_col: s
     the bare offset (margin 0, p 0.5 for complement) and are never dropped.
     """
     doc_words = docs.select(id_col, F.explode(words(F.col(cleaned_col))).alias("word"))
-    margins = score_words(doc_words, id_col, model.weights, model.n_min, model.n_max, model.margin_offset)
+    units = sized_word_units(doc_words.select("word").distinct(), model)
+    margins = _sum_units(doc_words, units, id_col, model.margin_offset)
     offset = F.lit(model.margin_offset)
     return (
         docs.join(margins, id_col, "left")

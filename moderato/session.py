@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +80,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` (memory, spilling to disk) for several consumers in one job.
+
+    Unlike a checkpoint this keeps the plan's partitioning, so per-key work that
+    follows needs no new shuffle; lost blocks are recomputed from lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def size_bounded(df: DataFrame, max_rows: int) -> tuple[bool, int]:
     """Count ``df`` and report whether it is at most ``max_rows`` rows."""
     rows = df.count()
