@@ -215,9 +215,10 @@ def masking_audit(spark: SparkSession, tables_dir: str, cutoffs=(4.0, 5.0)) -> D
     touched and toxic comments caught."""
     ws = Workspace(spark, tables_dir)
     explained = MOD.explain(_dev_texts(ws), ws.complement, None, ws.mask_words, "comment_id", "text", ["label"])
-    rules = [(f"cutoff_{c}", lambda s, c=c: s["score"] >= F.lit(c)) for c in cutoffs] + [
-        ("lexicon", lambda s: s["toxic"])
-    ]
+    def at_least(cutoff: float):
+        return lambda s: s["score"] >= F.lit(cutoff)
+
+    rules = [(f"cutoff_{c}", at_least(c)) for c in cutoffs] + [("lexicon", lambda s: s["toxic"])]
     key = {name: f"rule{i}" for i, (name, _) in enumerate(rules)}
     per_comment = explained.select(
         "label",
