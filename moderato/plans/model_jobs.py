@@ -406,6 +406,14 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_dir = work_dir(spark, "model")
     store.save_model(ws.complement, model_dir)
     reloaded = store.load_model(spark, model_dir)
+    if reloaded.settings() != ws.complement.settings():
+        raise store.ModelNotFound(f"settings read back from {model_dir} differ from the saved model")
+    docs = ws.trainer.docs.select("comment_id", "cleaned")
+    fitted_scores = nb.predict(docs, ws.complement, "comment_id").select("comment_id", "margin")
+    reloaded_scores = nb.predict(docs, reloaded, "comment_id").select("comment_id", "margin")
+    differing = fitted_scores.exceptAll(reloaded_scores).limit(1).count()
+    if differing:
+        raise ValueError("the reloaded model scores the corpus differently from the fitted model")
     return reloaded.weights.select("ngram", "count_clean", "count_toxic", "log_odds")
 
 
