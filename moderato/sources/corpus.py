@@ -30,6 +30,14 @@ def canonical_split(split: Column) -> Column:
     return F.when(split.isin(*DEV_ALIASES), F.lit("dev")).otherwise(split)
 
 
+def raw_split_names(split: str) -> tuple[str, ...]:
+    """Raw split names that mean the canonical ``split``."""
+    return (split, *DEV_ALIASES) if split == "dev" else (split,)
+
+
+RAW_CANONICAL_NAMES = tuple(n for s in CANONICAL_SPLITS for n in raw_split_names(s))
+
+
 def label_valid(label_id: Column) -> Column:
     return label_id.isNotNull() & label_id.isin(*VALID_LABEL_IDS)
 
@@ -54,7 +62,7 @@ def load_split(raw: DataFrame, split: str) -> DataFrame:
     if split not in CANONICAL_SPLITS:
         raise CorpusError(f"unknown split {split!r}; expected one of {list(CANONICAL_SPLITS)}")
     require_columns(raw)
-    return raw.filter(canonical_split(F.col("split")) == F.lit(split)).select(
+    return raw.filter(F.col("split").isin(*raw_split_names(split))).select(
         "comment_id",
         "free_text",
         "label_id",
@@ -67,7 +75,7 @@ def load_all_splits(raw: DataFrame) -> DataFrame:
     """Train, dev and test in one table tagged by canonical split; other names are left out."""
     require_columns(raw)
     split = canonical_split(F.col("split"))
-    return raw.filter(split.isin(*CANONICAL_SPLITS)).select(
+    return raw.filter(F.col("split").isin(*RAW_CANONICAL_NAMES)).select(
         split.alias("split"),
         "comment_id",
         "free_text",
@@ -124,11 +132,9 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     """Raw rows with a canonical split and a valid label, one per comment_id."""
     require_columns(raw)
     split = canonical_split(F.col("split"))
-    return (
-        raw.withColumn("split", split)
-        .filter(quarantine_reason(F.col("split"), F.col("label_id")).isNull())
-        .dropDuplicates(["comment_id"])
-    )
+    # Written as plain IN lists so that both conditions reach the Parquet scan.
+    keep = F.col("split").isin(*RAW_CANONICAL_NAMES) & F.col("label_id").isin(*VALID_LABEL_IDS)
+    return raw.filter(keep).withColumn("split", split).dropDuplicates(["comment_id"])
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
