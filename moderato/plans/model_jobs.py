@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moderato.operators import metrics as M
+from moderato.operators.estimator import TextNaiveBayes
 from moderato.operators import naive_bayes as nb
 from moderato.operators.ngrams import ngram_occurrences_and_docs, word_ngrams
 from moderato.functions.text import char_ngrams, clean_text, words
@@ -429,12 +430,13 @@ def write_reports(spark: SparkSession, tables_dir: str, run_date: str | None = N
 
 
 def fit_text_classifier(spark: SparkSession, tables_dir: str, variant: str = "complement", alpha: float = 1.0) -> DataFrame:
-    """Fit a classifier on train n-gram counts and score every dev and test comment.
+    """Fit a text classifier on train n-gram counts and score every dev and test comment.
 
-    The classifier is pluggable through ``variant`` and ``alpha``; labels of dev
-    and test rows are never read.
+    The classifier is an ML estimator (variant and smoothing are parameters);
+    only train labels are read.
     """
-    ws = Workspace(spark, tables_dir)
-    model = ws.trainer.model(variant, alpha, 2, 4)
-    scores = ws.trainer.scores(model).filter(F.col("split").isin(*EVAL_SPLITS))
-    return scores.select("comment_id", "split", "p_toxic")
+    corpus = Workspace(spark, tables_dir).trainer.docs
+    estimator = TextNaiveBayes(inputCol="text", labelCol="label", idCol="comment_id", variant=variant, smoothing=alpha)
+    model = estimator.fit(corpus.filter(F.col("split") == "train").select("text", "label"))
+    held_out = corpus.filter(F.col("split").isin(*EVAL_SPLITS)).select("comment_id", "split", "text")
+    return model.transform(held_out).select("comment_id", "split", "p_toxic")

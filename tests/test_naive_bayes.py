@@ -77,3 +77,19 @@ def test_equal_counts_give_identical_margins(spark):
     ).repartition(7)
     margins = {r.margin for r in nb.predict(docs, model, "id").collect()}
     assert len(margins) == 1
+
+
+def test_estimator_matches_direct_fit(spark):
+    from pyspark.ml import Pipeline
+
+    from moderato.operators.estimator import TextNaiveBayes
+
+    train = spark.createDataFrame(DOCS, "text string, label int")
+    stage = TextNaiveBayes(inputCol="text", labelCol="label", idCol="id")
+    model = Pipeline(stages=[stage]).fit(train)
+    docs = spark.createDataFrame([(1, "ngu quá"), (2, None), (3, "xin chào")], "id long, text string")
+    got = {r.id: r.margin for r in model.transform(docs).collect()}
+    weights = brute.fit(DOCS)
+    assert got[1] == pytest.approx(brute.margin("ngu quá", weights), abs=1e-6)
+    assert got[2] == 0.0
+    assert got[3] == pytest.approx(brute.margin("xin chào", weights), abs=1e-6)
