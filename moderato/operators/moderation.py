@@ -127,36 +127,18 @@ def highlight_html(messages: DataFrame, lexicon: list[str], text_col: str = "tex
     return messages.withColumn("html", F.concat(F.lit(HTML_OPEN), F.array_join(rendered, ""), F.lit(HTML_CLOSE)))
 
 
-def token_rows(messages: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
-    """(id, pos, word, start, end, nfc_word): whitespace tokens with code-point offsets.
-
-    Offsets are running sums of piece lengths in a window per message; the input
-    is already partitioned by message id, so the window adds no shuffle.
-    """
-    exploded = messages.select(id_col, F.posexplode(piece_pairs(text_col)).alias("ppos", "piece"))
-    before = Window.partitionBy(id_col).orderBy("ppos").rowsBetween(Window.unboundedPreceding, -1)
-    with_start = exploded.select(
-        id_col,
-        "ppos",
-        F.col("piece.orig").alias("word"),
-        F.col("piece.norm").alias("nfc_word"),
-        F.coalesce(F.sum(F.length("piece.orig")).over(before), F.lit(0)).cast("int").alias("start"),
-    )
-    return with_start.filter(~is_whitespace_piece(F.col("word"))).select(
+def tokenize_spans(messages: DataFrame, id_col: str = "msg_id", text_col: str = "text") -> DataFrame:
+    """(id, pos, word, start, end) for every whitespace token of every message."""
+    pieces_df = piece_rows(with_nfc(messages, text_col), id_col, text_col)
+    return pieces_df.filter("is_token").select(
         id_col,
         F.floor(F.col("ppos") / 2).cast("int").alias("pos"),
-        "word",
+        F.col("orig").alias("word"),
         "start",
-        (F.col("start") + F.length("word")).cast("int").alias("end"),
-        "nfc_word",
+        (F.col("start") + F.length("orig")).cast("int").alias("end"),
     )
 
 
-def tokenize_spans(messages: DataFrame, id_col: str = "msg_id", text_col: str = "text") -> DataFrame:
-    """(id, pos, word, start, end) for every whitespace token of every message."""
-    return token_rows(with_nfc(messages, text_col), id_col, text_col).drop("nfc_word")
-
-
 def piece_rows(base: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every white-space and token piece of every message.
 

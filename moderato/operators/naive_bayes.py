@@ -140,6 +140,23 @@ def fit(
     )
 
 
+def weights_only_model(weights: DataFrame, n_min: int = 2, n_max: int = 4) -> NaiveBayesModel:
+    """A scoring-only model from fallback weights (ngram, weight).
+
+    Used when a classifier has no per-n-gram weights: a word's score is then the
+    sum of the weights of its n-grams (1.0 each for the seed list).
+    """
+    table = weights.select(
+        "ngram",
+        F.lit(0).cast("bigint").alias("count_clean"),
+        F.lit(0).cast("bigint").alias("count_toxic"),
+        F.lit(None).cast("double").alias("theta_clean"),
+        F.lit(None).cast("double").alias("theta_toxic"),
+        F.col("weight").cast("double").alias("log_odds"),
+    )
+    return NaiveBayesModel(table, "complement", 0.0, n_min, n_max, table.count(), 1, 1)
+
+
 def fixed_point(weight: Column) -> Column:
     """A weight in integer units of 2^-32."""
     return F.round(weight * F.lit(WEIGHT_SCALE)).cast("bigint")
@@ -183,16 +200,6 @@ def probability(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
-def score_words(doc_words: DataFrame, id_col: str, weights: DataFrame, n_min: int, n_max: int, offset: float = 0.0) -> DataFrame:
-    """(id, margin) for documents given as exploded (id, word) rows.
-
-    Documents without any row are not in the output; callers left-join to keep them.
-    """
-    distinct_words = doc_words.select("word").distinct()
-    units = word_units(distinct_words, weights, n_min, n_max)
-    return _sum_units(doc_words, units, id_col, offset)
-
-
 def _sum_units(doc_words: DataFrame, units: DataFrame, id_col: str, offset: float) -> DataFrame:
     summed = (
         doc_words.join(units, "word", "left")

@@ -37,10 +37,6 @@ class Candidate:
     preferred: bool
     position: int
 
-    @property
-    def features(self) -> tuple[float, int, int]:
-        return (self.alpha, self.n_min, self.n_max)
-
 
 DEFAULT_CANDIDATES = (
     Candidate("complement_nb", "complement", 1.0, 2, 4, True, 1),
@@ -190,10 +186,10 @@ class TrainingResult:
     model: nb.NaiveBayesModel
 
 
-def train_select(raw: DataFrame, candidates: list[Candidate]) -> TrainingResult:
-    trainer = Trainer(prepared_corpus(raw))
+def train_select(trainer: Trainer, candidates: list[Candidate]) -> TrainingResult:
+    """Fit every candidate on train, compare on dev and pick the primary model."""
     comparison = cut_lineage(compare_models(trainer, candidates))
-    _, chosen = select_model_frame(raw.sparkSession, comparison, candidates)
+    _, chosen = select_model_frame(trainer.docs.sparkSession, comparison, candidates)
     primary = next(c for c in candidates if c.name == chosen["primary"])
     return TrainingResult(trainer, candidates, comparison, chosen, primary, trainer.candidate_model(primary))
 

@@ -7,6 +7,7 @@ from the tables on demand; nothing is read before a job needs it.
 
 from __future__ import annotations
 
+import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moderato.operators import moderation as MOD
 from moderato.plans import training as TR
-from moderato.session import cut_lineage, work_dir
+from moderato.session import work_dir
 from moderato.sources import store
 from moderato.sources.chat import distinct_messages
 from moderato.sources.tables import read_table, spread
@@ -63,11 +64,7 @@ class Workspace:
 
     @cached_property
     def training(self) -> TR.TrainingResult:
-        trainer = self.trainer
-        comparison = cut_lineage(TR.compare_models(trainer, self.candidates))
-        _, chosen = TR.select_model_frame(self.spark, comparison, self.candidates)
-        primary = next(c for c in self.candidates if c.name == chosen["primary"])
-        return TR.TrainingResult(trainer, self.candidates, comparison, chosen, primary, trainer.candidate_model(primary))
+        return TR.train_select(self.trainer, self.candidates)
 
     @cached_property
     def complement(self):
@@ -109,6 +106,4 @@ class Workspace:
 
 
 def today() -> str:
-    import datetime
-
     return datetime.date.today().isoformat()

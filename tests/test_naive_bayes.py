@@ -93,3 +93,13 @@ def test_estimator_matches_direct_fit(spark):
     assert got[1] == pytest.approx(brute.margin("ngu quá", weights), abs=1e-6)
     assert got[2] == 0.0
     assert got[3] == pytest.approx(brute.margin("xin chào", weights), abs=1e-6)
+
+
+def test_seed_weights_score_words(spark):
+    seeds = spark.createDataFrame([(g, 1.0) for g in brute.word_ngrams("ngu")], "ngram string, weight double")
+    model = nb.weights_only_model(seeds)
+    docs = spark.createDataFrame([(1, "ngu ngu"), (2, "xin")], "id long, text string").withColumn(
+        "cleaned", clean_text(F.col("text"))
+    )
+    got = {r.id: r.margin for r in nb.predict(docs, model, "id").collect()}
+    assert got == {1: 18.0, 2: 0.0}
