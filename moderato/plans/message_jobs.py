@@ -16,7 +16,7 @@ from moderato.operators import sketches as SK
 from moderato.operators.naive_bayes import WEIGHT_SCALE, predict, word_units
 from moderato.operators.ngrams import doc_ngram_counts
 from moderato.plans.workspace import Workspace, today
-from moderato.session import cut_lineage
+from moderato.session import cut_lineage, reuse
 from moderato.sources import store
 from moderato.sources.chat import dedupe_deliveries as collapse_deliveries
 
@@ -152,6 +152,25 @@ def moderated_messages(ws: Workspace, keep: list[str] | None = None, model=None,
     return MOD.explain(msgs, model, threshold, ws.mask_words, "msg_id", "text", keep)
 
 
+def message_verdicts(ws: Workspace, keep: list[str] | None = None) -> DataFrame:
+    """Block verdict, lexicon hit and flag per message, without per-word spans.
+
+    Gives the same verdicts as full moderation (the margin is the same integer
+    sum of word scores) at the cost of one score lookup per distinct word and
+    one row-level lexicon check.
+    """
+    keep = keep or []
+    msgs = reuse(ws.messages("text", *keep).withColumn("cleaned", T.clean_text(F.col("text"))))
+    scored = predict(msgs, ws.primary, "msg_id")
+    matched = MOD.lexicon_match(MOD.with_nfc(scored), ws.mask_words)
+    t = ws.threshold
+    blocked = F.col("p_toxic") >= F.lit(t) if t is not None else F.lit(None).cast("boolean")
+    return matched.select(
+        "msg_id", *keep, "p_toxic", blocked.alias("blocked"), F.col("hit").alias("lexicon_hit"),
+        (F.coalesce(blocked, F.lit(False)) | F.col("hit")).alias("flagged"),
+    )
+
+
 def explain_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability, block decision and one scored span per token, for every message."""
     ws = Workspace(spark, tables_dir)
@@ -185,12 +204,11 @@ def flag_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def room_flag_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per room: messages, blocked, lexicon hits, flagged, flagged share and senders."""
     ws = Workspace(spark, tables_dir)
-    moderated = moderated_messages(ws, keep=["room_id", "user_id"])
-    lexicon_hit = F.exists("spans", lambda s: s["toxic"])
-    return moderated.groupBy("room_id").agg(
+    verdicts = message_verdicts(ws, keep=["room_id", "user_id"])
+    return verdicts.groupBy("room_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("blocked")).alias("blocked"),
-        F.count_if(lexicon_hit).alias("lexicon_hit"),
+        F.count_if(F.col("lexicon_hit")).alias("lexicon_hit"),
         F.count_if(F.col("flagged")).alias("flagged"),
         (F.count_if(F.col("flagged")) / F.count(F.lit(1))).alias("flagged_share"),
         F.count_distinct("user_id").alias("senders"),
@@ -200,8 +218,8 @@ def room_flag_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_flagged_users(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` senders with the most flagged messages (ties by user id)."""
     ws = Workspace(spark, tables_dir)
-    moderated = moderated_messages(ws, keep=["user_id"])
-    per_user = moderated.groupBy("user_id").agg(
+    verdicts = message_verdicts(ws, keep=["user_id"])
+    per_user = verdicts.groupBy("user_id").agg(
         F.count_if(F.col("flagged")).alias("flagged"), F.count(F.lit(1)).alias("messages")
     ).filter(F.col("flagged") > 0)
     top = per_user.orderBy(F.desc("flagged"), F.col("user_id")).limit(k)

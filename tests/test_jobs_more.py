@@ -227,3 +227,15 @@ def test_policy_and_masking_audit(spark, small_tables):
         assert audit[name].clean_words_masked == pytest.approx(masked / clean_tokens if clean_tokens else 0.0)
         assert audit[name].clean_comments_touched == pytest.approx(touched / neg if neg else 0.0)
         assert audit[name].toxic_caught == pytest.approx(caught / pos if pos else 0.0)
+
+
+def test_light_verdicts_equal_full_moderation(spark, odd_tables):
+    from moderato.plans.workspace import Workspace
+
+    ws = Workspace(spark, odd_tables)
+    full = {r.msg_id: r for r in message_jobs.moderated_messages(ws).collect()}
+    light = {r.msg_id: r for r in message_jobs.message_verdicts(ws).collect()}
+    assert set(full) == set(light)
+    for k, f in full.items():
+        assert (light[k].p_toxic, light[k].blocked, light[k].flagged) == (f.p_toxic, f.blocked, f.flagged)
+        assert light[k].lexicon_hit == any(s.toxic for s in f.spans)
