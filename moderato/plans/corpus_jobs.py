@@ -125,8 +125,12 @@ def ingest_labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def materialize_clean_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the canonical corpus with cleaned text partitioned by split; a rerun replaces it."""
     ws = Workspace(spark, tables_dir)
-    out_dir = out_dir or f"{checkpoint_root(spark).rstrip('/')}/clean_corpus"
-    return C.materialize_clean_corpus(ws.raw_corpus, out_dir)
+    if out_dir is not None:
+        return C.materialize_clean_corpus(ws.raw_corpus, out_dir)
+    # The default table lives in this application's own checkpoint folder, so a
+    # rerun may replace it.
+    own = f"{checkpoint_root(spark).rstrip('/')}/clean_corpus"
+    return C.materialize_clean_corpus(ws.raw_corpus, own, replace=True)
 
 
 def export_raw_splits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -192,10 +196,10 @@ def profile_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     corpus = labelled(ws)
     out = work_dir(spark, "profile")
-    P.split_preview(C.load_all_splits(ws.raw_corpus)).write.mode("overwrite").parquet(f"{out}/split_preview")
+    P.split_preview(C.load_all_splits(ws.raw_corpus)).write.mode("errorifexists").parquet(f"{out}/split_preview")
     train = corpus.filter(F.col("split") == "train")
-    P.length_summary(P.text_lengths(train)).write.mode("overwrite").parquet(f"{out}/length_summary")
-    P.top_ngrams_by_class(train).write.mode("overwrite").parquet(f"{out}/top_ngrams_by_class")
+    P.length_summary(P.text_lengths(train)).write.mode("errorifexists").parquet(f"{out}/length_summary")
+    P.top_ngrams_by_class(train).write.mode("errorifexists").parquet(f"{out}/top_ngrams_by_class")
     dist = P.balance_check(P.class_distribution(corpus))
     return dist.select(
         "split", F.col("n").alias("rows"), "clean", "toxic", "clean_ratio", "toxic_ratio", "in_band"

@@ -367,8 +367,8 @@ def evaluate_lock_threshold(spark: SparkSession, tables_dir: str, run_date: str
     rows = cut_lineage(_metrics_rows(ws))
     model_dir = ws.save_primary(run_date)
     store.write_report(metrics_report(ws, rows, run_date), f"{model_dir}/metrics")
-    ws.dev_curve.select("threshold", "tp", "fp", "precision", "recall", "f1").write.mode("overwrite").parquet(f"{model_dir}/dev_pr_curve")
-    M.confusion_matrix_long(_locked_counts(ws, EVAL_SPLITS), "split").write.mode("overwrite").parquet(f"{model_dir}/confusion")
+    ws.dev_curve.select("threshold", "tp", "fp", "precision", "recall", "f1").write.mode("errorifexists").parquet(f"{model_dir}/dev_pr_curve")
+    M.confusion_matrix_long(_locked_counts(ws, EVAL_SPLITS), "split").write.mode("errorifexists").parquet(f"{model_dir}/confusion")
     return rows
 
 

@@ -8,7 +8,6 @@ local-mode session where that setting is unset.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,14 +59,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of a job, under the shared checkpoint folder."""
+    """A fresh, not yet existing location for one run of a job, under the shared
+    checkpoint folder; the job's writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

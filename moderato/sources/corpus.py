@@ -194,8 +194,8 @@ def ingest(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     require_columns(raw)
     corpus = labelled_corpus(raw)
     spark = raw.sparkSession
-    corpus.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/corpus")
-    quarantined_rows(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    corpus.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/corpus")
+    quarantined_rows(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     written = spark.read.parquet(f"{out_dir}/corpus")
     check_splits_have_rows(written)
     return {
@@ -205,12 +205,16 @@ def ingest(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def materialize_clean_corpus(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write the canonical corpus with cleaned text, partitioned by split; rerun replaces it."""
+def materialize_clean_corpus(raw: DataFrame, out_dir: str, replace: bool = False) -> DataFrame:
+    """Write the canonical corpus with cleaned text, partitioned by split.
+
+    With ``replace`` a rerun replaces the table; callers pass it only for a
+    location the library manages itself. Otherwise an existing table is an error.
+    """
     corpus = canonicalize_labels(raw).select(
         "comment_id", "split", "label", "text", clean_text(F.col("text")).alias("cleaned")
     )
-    corpus.write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    corpus.write.mode("overwrite" if replace else "errorifexists").partitionBy("split").parquet(out_dir)
     return raw.sparkSession.read.parquet(out_dir).select("comment_id", "split", "label", "text", "cleaned")
 
 
@@ -226,7 +230,7 @@ def export_raw_splits(raw: DataFrame, out_dir: str) -> DataFrame:
     require_columns(raw)
     out = raw.select(canonical_split(F.col("split")).alias("split"), *EXPORT_COLUMNS)
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .partitionBy("split")
         .option("header", True)
         .option("encoding", "UTF-8")

@@ -1,6 +1,6 @@
 """Model store: weight tables, settings, the locked threshold and reports.
 
-A model folder holds ``weights`` (Parquet, one row per n-gram), ``settings``
+Writes never replace existing files: a model folder is written once. A model folder holds ``weights`` (Parquet, one row per n-gram), ``settings``
 (one JSON record) and, once evaluation has locked it, ``threshold`` (one JSON
 record). Keeping the threshold beside its model means a retrained model is never
 paired with a stale threshold. Reading a folder without a model fails.
@@ -29,9 +29,9 @@ class ModelNotFound(FileNotFoundError):
 
 def save_model(model: NaiveBayesModel, model_dir: str) -> None:
     spark = model.weights.sparkSession
-    model.weights.select(*WEIGHT_COLUMNS).write.mode("overwrite").parquet(f"{model_dir}/weights")
+    model.weights.select(*WEIGHT_COLUMNS).write.mode("errorifexists").parquet(f"{model_dir}/weights")
     settings = model.settings()
-    spark.createDataFrame([tuple(settings.values())], SETTINGS_SCHEMA).coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame([tuple(settings.values())], SETTINGS_SCHEMA).coalesce(1).write.mode("errorifexists").json(
         f"{model_dir}/settings"
     )
 
@@ -63,7 +63,7 @@ def load_model(spark: SparkSession, model_dir: str) -> NaiveBayesModel:
 
 def save_threshold(spark: SparkSession, model_dir: str, threshold: float | None, rule: str, date: str) -> None:
     record = spark.createDataFrame([(threshold, rule, date)], THRESHOLD_SCHEMA)
-    record.coalesce(1).write.mode("overwrite").json(f"{model_dir}/threshold")
+    record.coalesce(1).write.mode("errorifexists").json(f"{model_dir}/threshold")
 
 
 def load_threshold_record(spark: SparkSession, model_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def load_threshold(spark: SparkSession, model_dir: str) -> float | None:
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Write a one-row nested report as JSON and read it back with the same schema."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.coalesce(1).write.mode("errorifexists").json(path)
     return report.sparkSession.read.schema(report.schema).json(path)
 
 
