@@ -125,7 +125,6 @@ def compare_models(trainer: Trainer, candidates: list[Candidate]) -> DataFrame:
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    scored = cut_lineage(scored)
     curve = M.pr_curve(scored, group_cols=["candidate"])
     ap = M.average_precision(curve, ["candidate"])
     at_half = M.with_class_scores(

@@ -84,14 +84,18 @@ class Workspace:
         return self.trainer.scores(self.primary)
 
     @cached_property
+    def _lock(self):
+        return TR.lock_threshold(self.primary_scores)
+
+    @property
     def locked(self) -> TR.LockedThreshold:
-        locked, _ = TR.lock_threshold(self.primary_scores)
-        return locked
+        """The best-F1 cut on dev scores of the primary model."""
+        return self._lock[0]
 
-    @cached_property
+    @property
     def dev_curve(self) -> DataFrame:
-        _, curve = TR.lock_threshold(self.primary_scores)
-        return curve
+        """The dev precision-recall curve the threshold was locked on."""
+        return self._lock[1]
 
     @property
     def threshold(self) -> float | None:
