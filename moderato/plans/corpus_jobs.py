@@ -206,6 +206,23 @@ def profile_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned texts that occur in more than one split, with comments per split.
+
+    Identical comments in train and in dev or test let the model score held-out
+    rows it has effectively seen, inflating dev and test metrics. One aggregate
+    keyed by cleaned text; a text repeated across a large share of the corpus is
+    combined map-side before the shuffle.
+    """
+    docs = Workspace(spark, tables_dir).trainer.docs
+    per_text = docs.groupBy("cleaned").agg(
+        F.count(F.lit(1)).alias("comments"),
+        *[F.count_if(F.col("split") == s).alias(s) for s in C.CANONICAL_SPLITS],
+    )
+    splits_present = sum((F.col(s) > 0).cast("int") for s in C.CANONICAL_SPLITS)
+    return per_text.filter(splits_present > 1).select("cleaned", "comments", *C.CANONICAL_SPLITS)
+
+
 # --- masking and flagging policies on the corpus -------------------------------------------
 
 

@@ -239,3 +239,14 @@ def test_light_verdicts_equal_full_moderation(spark, odd_tables):
     for k, f in full.items():
         assert (light[k].p_toxic, light[k].blocked, light[k].flagged) == (f.p_toxic, f.blocked, f.flagged)
         assert light[k].lexicon_hit == any(s.toxic for s in f.spans)
+
+
+def test_split_leakage(spark, odd_tables):
+    per_text = defaultdict(Counter)
+    for split, text, _ in corpus_rows(odd_tables).values():
+        per_text[brute.clean(text)][split] += 1
+    expected = {
+        t: (sum(c.values()), c["train"], c["dev"], c["test"]) for t, c in per_text.items() if len(c) > 1
+    }
+    got = {r.cleaned: (r.comments, r.train, r.dev, r.test) for r in corpus_jobs.split_leakage(spark, odd_tables).collect()}
+    assert got == expected
