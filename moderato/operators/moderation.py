@@ -185,11 +185,13 @@ def explain(
     threshold; null without a threshold), flagged (blocked or any toxic span) and
     spans. A span's ``toxic`` is the lexicon match, never the sign of its score.
 
-    Each piece is cleaned once; its words are scored through one word-score table
-    (every distinct word expanded once). The message margin is the sum of its
-    tokens' scores, which equals the score of the whole cleaned text unless a tag
-    can span white space; messages holding both '<' and '>' are therefore scored
-    from their whole cleaned text instead.
+    Each distinct token is cleaned, matched and scored once (its words through
+    one word-score table in which every distinct word is expanded once), and the
+    results reach every occurrence through a size-checked broadcast join, so the
+    token rows keep their message partitioning. The message margin is the sum of
+    its tokens' scores, which equals the score of the whole cleaned text unless a
+    tag can span white space; messages holding both '<' and '>' are therefore
+    scored from their whole cleaned text instead.
     """
     keep = [c for c in (keep or []) if c not in (id_col, text_col)]
     base = reuse(with_nfc(messages.select(id_col, text_col, *keep), text_col))
@@ -198,14 +200,14 @@ def explain(
 
     # Distinct tokens are few next to token occurrences: clean, match and score
     # each once, then attach the results to every occurrence with a hash join.
-    tokens = cut_lineage(token_table(pieces_df.filter("is_token").select("norm").distinct(), lexicon))
+    distinct_tokens = cut_lineage(token_table(pieces_df.filter("is_token").select("norm").distinct(), lexicon))
     doc_words = base.filter(has_tag).select(
         id_col, F.explode(words(clean_after_nfc(F.col("nfc_text")))).alias("word")
     )
-    vocab = tokens.select(F.explode("cleaned_words").alias("word")).union(doc_words.select("word")).distinct()
+    vocab = distinct_tokens.select(F.explode("cleaned_words").alias("word")).union(doc_words.select("word")).distinct()
     units = nb.sized_word_units(vocab, model)
     token_scores = (
-        tokens.select("norm", "toxic", F.explode_outer("cleaned_words").alias("word"))
+        distinct_tokens.select("norm", "toxic", F.explode_outer("cleaned_words").alias("word"))
         .join(units, "word", "left")
         .groupBy("norm")
         .agg(F.any_value("toxic").alias("toxic"), F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("units"))
@@ -226,9 +228,8 @@ def explain(
     assembled = scored_pieces.groupBy(id_col).agg(
         F.array_sort(F.collect_list(piece)).alias("_pieces"), F.sum("units").alias("token_units")
     )
-    tokens = F.filter("_pieces", lambda p: p["is_token"])
     spans = F.transform(
-        tokens,
+        F.filter("_pieces", lambda p: p["is_token"]),
         lambda p: F.struct(
             p["orig"].alias("word"),
             p["start"].alias("start"),
