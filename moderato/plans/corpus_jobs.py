@@ -13,8 +13,8 @@ from moderato.session import checkpoint_root, work_dir
 from moderato.sources import corpus as C
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
-# check the jobs below; each is named for what it computes.
+# SQL stating what the jobs below return (DuckDB dialect, over the raw tables),
+# checked against them in the tests; each is named for what it computes.
 CANONICAL_SPLIT_SQL = "CASE WHEN split IN ('validation', 'valid') THEN 'dev' ELSE split END"
 
 TRAIN_SPLIT_ROWS_SQL = f"""

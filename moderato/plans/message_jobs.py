@@ -21,7 +21,7 @@ from moderato.sources import store
 from moderato.sources.chat import dedupe_deliveries as collapse_deliveries
 
 
-# Reference SQL (DuckDB dialect) for the delivery collapse, used by the tests.
+# SQL stating the delivery collapse (DuckDB dialect), checked against the job in the tests.
 FIRST_DELIVERY_SUMMARY_SQL = """
 SELECT msg_id, arg_min_null(room_id, received_at) AS room_id, arg_min_null(user_id, received_at) AS user_id,
        arg_min_null(sent_at, received_at) AS sent_at, arg_min_null(text, received_at) AS text,

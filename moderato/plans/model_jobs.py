@@ -181,7 +181,7 @@ def split_metrics_at_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# Reference SQL (DuckDB dialect) for the majority baseline, used by the tests.
+# SQL stating the majority baseline (DuckDB dialect), checked against the job in the tests.
 MAJORITY_BASELINE_SQL = """
 WITH corpus AS (
   SELECT DISTINCT comment_id,

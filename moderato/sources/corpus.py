@@ -22,7 +22,7 @@ TRAINING_NULL_TEXT = "nan"
 
 
 class CorpusError(ValueError):
-    """The corpus does not meet its contract (columns, rows or labels)."""
+    """The corpus lacks a required column, a split's rows, or valid labels."""
 
 
 def canonical_split(split: Column) -> Column:
