@@ -61,6 +61,16 @@ FROM (SELECT {CANONICAL_SPLIT_SQL} AS split, label_id, count(*) AS rows,
       FROM comment_splits GROUP BY 1, 2)
 """
 
+SPLIT_PREVIEW_SQL = f"""
+WITH loaded AS ({ALL_SPLIT_ROWS_SQL}),
+sizes AS (SELECT split, count(*)::BIGINT AS rows FROM loaded GROUP BY split),
+firsts AS (SELECT DISTINCT split, comment_id, free_text, label_id, label FROM loaded),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY split ORDER BY comment_id) AS rank FROM firsts)
+SELECT r.split, s.rows, ['split', 'comment_id', 'free_text', 'label_id', 'text', 'label'] AS columns,
+       r.rank::INTEGER AS rank, r.comment_id, r.free_text, r.label_id, r.label
+FROM ranked r JOIN sizes s USING (split) WHERE r.rank <= 3
+"""
+
 # Python's white space: the Unicode White_Space property plus U+001C..U+001F.
 WHITESPACE_CLASS_SQL = (
     "\\t\\n\\x{0B}\\x{0C}\\r\\x{1C}-\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"

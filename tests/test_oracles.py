@@ -18,6 +18,7 @@ CASES = [
     (corpus_jobs.length_summary, corpus_jobs.TRAIN_LENGTH_SUMMARY_SQL),
     (message_jobs.dedupe_deliveries, message_jobs.FIRST_DELIVERY_SUMMARY_SQL),
     (model_jobs.majority_baseline, model_jobs.MAJORITY_BASELINE_SQL),
+    (corpus_jobs.split_preview, corpus_jobs.SPLIT_PREVIEW_SQL),
 ]
 
 
@@ -34,6 +35,8 @@ def duck(tables, sql):
 def norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(v)
     if hasattr(v, "timestamp"):
         return round(v.timestamp(), 6)
     return v
