@@ -250,3 +250,30 @@ def test_split_leakage(spark, odd_tables):
     }
     got = {r.cleaned: (r.comments, r.train, r.dev, r.test) for r in corpus_jobs.split_leakage(spark, odd_tables).collect()}
     assert got == expected
+
+
+def test_evaluation_outputs_agree(spark, small_tables):
+    rows = {(r.split, r.system): r for r in model_jobs.evaluate_lock_threshold(spark, small_tables, "2026-02-03").collect()}
+    report = model_jobs.evaluation_report(spark, small_tables, "2026-02-03").first()
+    best = model_jobs.best_f1_threshold(spark, small_tables).first()
+    floor = model_jobs.precision_floor_threshold(spark, small_tables).first()
+    record = model_jobs.threshold_roundtrip(spark, small_tables, "2026-02-03").first()
+
+    assert report.operating_threshold == rows[("dev", "model")].threshold == best.threshold == record.operating_threshold
+    assert record.selection_rule == "max F1 on the toxic class, selected on dev only" and record.date == "2026-02-03"
+    assert report.threshold_selection_rule == "max F1 on the toxic (positive) class, dev only"
+    assert report.precision_floor_candidate.asDict() == floor.asDict()
+    for split in ("dev", "test"):
+        assert report.pr_auc[split] == rows[(split, "model")].pr_auc
+        for system, field in (("model", "model_toxic_class"), ("majority_baseline", "majority_baseline_toxic_class")):
+            got = report[field][split]
+            row = rows[(split, system)]
+            assert (got.precision, got.recall, got.f1) == (row.precision, row.recall, row.f1)
+    t = report.operating_threshold
+    expected_audit = f"test evaluated once on 2026-02-03 at threshold={t:.6f}" if t is not None else None
+    if expected_audit:
+        assert report.audit == expected_audit
+
+    fields = {(r.report, r.field): r.value for r in model_jobs.write_reports(spark, small_tables, "2026-02-03").collect()}
+    assert fields[("metrics", "audit")] == f'["{report.audit}"]'
+    assert ("model_comparison_dev", "primary_model") in fields
