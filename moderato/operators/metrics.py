@@ -88,12 +88,21 @@ def _score_bounds(grouped: DataFrame, buckets: int) -> list[float]:
     return sorted(set(bounds))
 
 
-def pr_curve(scores: DataFrame, score_col: str = "p_toxic", label_col: str = "label", group_cols: list[str] | None = None, buckets: int = CURVE_BUCKETS) -> DataFrame:
+def pr_curve(
+    scores: DataFrame,
+    score_col: str = "p_toxic",
+    label_col: str = "label",
+    group_cols: list[str] | None = None,
+    buckets: int = CURVE_BUCKETS,
+    n_groups: int | None = None,
+) -> DataFrame:
     """One point per distinct score of each group: predict toxic when score >= threshold.
 
     Columns: group..., threshold, positives (label-1 rows at exactly this score),
     tp, fp, precision, recall (0 when the group has no positive) and
     f1 = 2PR / (P + R + 1e-9). No end point without a threshold is added.
+    ``n_groups``, when the caller knows it, bounds the per-bucket offset table
+    without counting it.
     """
     group_cols = list(group_cols or [])
     grouped = scores.groupBy(*group_cols, F.col(score_col).alias("threshold")).agg(
@@ -116,8 +125,9 @@ def pr_curve(scores: DataFrame, score_col: str = "p_toxic", label_col: str = "la
         F.coalesce(F.sum("bucket_neg").over(higher), F.lit(0)).alias("neg_above"),
         F.sum("bucket_pos").over(whole).alias("total_pos"),
     )
-    # At most buckets x groups rows.
-    offsets = broadcast_if_small(offsets, 1_000_000, rows=len(bounds) + 1 if not group_cols else None)
+    # At most (buckets + 1) x groups rows.
+    known = (len(bounds) + 1) * (n_groups or 1) if (not group_cols or n_groups) else None
+    offsets = broadcast_if_small(offsets, 1_000_000, rows=known)
 
     running = Window.partitionBy(*group_cols, "bucket").orderBy(F.desc("threshold")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -119,7 +119,7 @@ def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PR-AUC as a step sum, per evaluation split."""
     scores = Workspace(spark, tables_dir).complement_scores.filter(F.col("split").isin(*EVAL_SPLITS))
-    curve = M.pr_curve(scores.select("split", "p_toxic", "label"), group_cols=["split"])
+    curve = M.pr_curve(scores.select("split", "p_toxic", "label"), group_cols=["split"], n_groups=len(EVAL_SPLITS))
     ap = M.average_precision(curve, ["split"])
     listed = M.groups_frame(spark, "split", EVAL_SPLITS)
     return F.broadcast(listed).join(ap, "split", "left").select(
@@ -294,7 +294,7 @@ def _metrics_rows(ws: Workspace) -> DataFrame:
     """(split, system, threshold, pr_auc, tp, fp, fn, tn, precision, recall, f1) for dev and test."""
     t = ws.threshold
     scores = ws.primary_scores.filter(F.col("split").isin(*EVAL_SPLITS))
-    curve = M.pr_curve(scores.select("split", "p_toxic", "label"), group_cols=["split"])
+    curve = M.pr_curve(scores.select("split", "p_toxic", "label"), group_cols=["split"], n_groups=len(EVAL_SPLITS))
     ap = M.average_precision(curve, ["split"]).select("split", F.col("average_precision").alias("pr_auc"))
     predicted = F.col("p_toxic") >= F.lit(t) if t is not None else F.lit(None).cast("boolean")
     model_counts = M.confusion_counts(scores, predicted, group_col="split", groups=EVAL_SPLITS)

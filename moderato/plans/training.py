@@ -90,9 +90,8 @@ class Trainer:
     def model(self, variant: str = "complement", alpha: float = 1.0, n_min: int = 2, n_max: int = 4) -> nb.NaiveBayesModel:
         key = (variant, alpha, n_min, n_max)
         if key not in self._models:
-            fitted = nb.fit(self.train, variant, alpha, n_min, n_max, counts=self.counts(n_min, n_max))
-            fitted.weights = cut_lineage(fitted.weights)
-            self._models[key] = fitted
+            # The weights are a projection of the materialised counts.
+            self._models[key] = nb.fit(self.train, variant, alpha, n_min, n_max, counts=self.counts(n_min, n_max))
         return self._models[key]
 
     def candidate_model(self, c: Candidate) -> nb.NaiveBayesModel:
@@ -125,7 +124,7 @@ def compare_models(trainer: Trainer, candidates: list[Candidate]) -> DataFrame:
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    curve = M.pr_curve(scored, group_cols=["candidate"])
+    curve = M.pr_curve(scored, group_cols=["candidate"], n_groups=len(candidates))
     ap = M.average_precision(curve, ["candidate"])
     at_half = M.with_class_scores(
         M.confusion_counts(scored, F.col("p_toxic") >= F.lit(COMPARISON_CUT), group_col="candidate")
