@@ -74,6 +74,8 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    #: Running sums from which the hash of any stretch of bytes follows.
+    sums: np.ndarray
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(self.last - self.first), np.diff(self.bounds))
@@ -117,4 +119,10 @@ def words(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(low.astype(np.uint64) * up[:-1], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * down[starts])
-        yield Words(i, j, np.searchsorted(starts, at), hashes, starts, ends, part)
+        yield Words(i, j, np.searchsorted(starts, at), hashes, starts, ends, part, sums)
+
+
+def prefix_hashes(group: Words, size: int) -> np.ndarray:
+    """Hashes of the first ``size`` bytes of each word, or of the whole word if it is shorter."""
+    ends = np.minimum(group.starts + size, group.ends)
+    return mix((group.sums[ends] - group.sums[group.starts]) * _power_tables(len(group.sums))[1][group.starts])
