@@ -126,3 +126,9 @@ def prefix_hashes(group: Words, size: int) -> np.ndarray:
     """Hashes of the first ``size`` bytes of each word, or of the whole word if it is shorter."""
     ends = np.minimum(group.starts + size, group.ends)
     return mix((group.sums[ends] - group.sums[group.starts]) * _power_tables(len(group.sums))[1][group.starts])
+
+
+def suffix_hashes(group: Words, size: int) -> np.ndarray:
+    """Hashes of the last ``size`` bytes of each word, or of the whole word if it is shorter."""
+    starts = np.maximum(group.ends - size, group.starts)
+    return mix((group.sums[group.ends] - group.sums[starts]) * _power_tables(len(group.sums))[1][starts])
