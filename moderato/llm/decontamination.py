@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moderato.llm.storage import free_name
 from moderato.llm.words import ALPHANUMERIC, words
 from moderato.sources.tables import read_table
 
@@ -307,9 +308,7 @@ def _n_hit(matches: str) -> F.Column:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text isn't contaminated by the benchmark, columns as they were."""
-    matches = "matches"
-    while matches in docs.columns:
-        matches += "_"
+    matches = free_name(docs, "matches")
     return benchmark_matches(docs, benchmark, matches).filter(~is_contaminated(matches)).select(*docs.columns)
 
 

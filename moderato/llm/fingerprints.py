@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moderato.llm.storage import free_name
+
 #: Texts are cut behind these, so that the parts still make up the whole text.
 SECTION_END, PARAGRAPH_END = r"(?<=\n\n)", r"(?<=\n|[.!?] )"
 #: Hex digits that a fingerprint keeps of each section's and paragraph's digest.
@@ -26,9 +28,7 @@ def with_fingerprint(docs: DataFrame, text: str, fingerprint: str) -> DataFrame:
 
     All rows and other columns stay; a column with the name of the new one is replaced.
     """
-    tree = f"{fingerprint}_tree"
-    while tree in docs.columns:
-        tree += "_"
+    tree = free_name(docs, f"{fingerprint}_tree")
 
     def code(digest: Column) -> Column:
         return F.substring(digest, 1, CODE_DIGITS)

@@ -235,6 +235,12 @@ def _open(members: DataFrame, components: DataFrame) -> DataFrame:
     return stored(now.join(split.select("key"), "key"), "open_candidates")
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """The rows of ``docs`` with one document of each group of near-duplicates, columns as they were."""
+    dropped = near_duplicates(docs, percent).filter(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table at a similarity of 0.85."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

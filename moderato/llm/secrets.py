@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moderato.llm.storage import free_name
+
 #: The pattern that the tokenizer's vocabulary was made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -100,10 +102,7 @@ def without_secrets(docs: DataFrame, ranks: bytes, mask: str = "[secret]") -> Da
     Texts without secrets, null ones included, stay as they are, and so do all
     other columns.
     """
-    columns = docs.columns
-    spans = "secrets"
-    while spans in columns:
-        spans += "_"
+    spans = free_name(docs, "secrets")
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
@@ -111,7 +110,7 @@ def without_secrets(docs: DataFrame, ranks: bytes, mask: str = "[secret]") -> Da
 
     found = secret_spans(docs, ranks, spans)
     text = F.when(F.size(spans) > 0, masked("text", spans)).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*columns)
+    return found.withColumn("text", text).select(*docs.columns)
 
 
 def _masked(text: str | None, secrets: list[dict], mask: str) -> str | None:

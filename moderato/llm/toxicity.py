@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moderato.llm.storage import free_name
 from moderato.llm.words import ALPHANUMERIC, Words, mix, prefix_hashes, words
 from moderato.sources.tables import read_table
 
@@ -144,11 +145,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     return fit_machine([t for t, _ in found], np.array([y for _, y in found], np.float32))
 
 
-def toxicity_scores(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
-    """``docs`` with a column ``score`` from 0 to 1, higher where a text is likelier toxic.
+def toxicity_scores(docs: DataFrame, machine: FactorizationMachine, name: str = "score") -> DataFrame:
+    """``docs`` with a score of ``text`` from 0 to 1, higher where it is likelier toxic.
 
-    Every row of ``docs`` stays with all its columns; a column ``score`` it had is
-    replaced. Null and empty texts have no terms and get the score that the
+    Every row of ``docs`` stays with all its columns; a column with the name of the
+    new one is replaced. Null and empty texts have no terms and get the score that the
     machine gives before any evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast((machine.bias, machine.table))
@@ -160,7 +161,13 @@ def toxicity_scores(docs: DataFrame, machine: FactorizationMachine) -> DataFrame
             margins = [own.margins(*_terms(group)) for group in words(part, ALPHANUMERIC)]
             yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate([[], *margins]).astype(np.float64), -500, 500))))
 
-    return docs.withColumn("score", score(F.col("text").cast("string")))
+    return docs.withColumn(name, score(F.col("text").cast("string")))
+
+
+def without_toxic(docs: DataFrame, machine: FactorizationMachine, cut: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``cut``, columns as they were."""
+    score = free_name(docs, "score")
+    return toxicity_scores(docs, machine, score).filter(F.col(score) < cut).select(*docs.columns)
 
 
 def is_held_out(doc_id: str, parts: int, held: int) -> F.Column:

@@ -74,6 +74,8 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    #: Where each text begins in ``data``, and the end of the last.
+    text_starts: np.ndarray
     #: Running sums from which the hash of any stretch of bytes follows.
     sums: np.ndarray
 
@@ -119,7 +121,7 @@ def words(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(low.astype(np.uint64) * up[:-1], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * down[starts])
-        yield Words(i, j, np.searchsorted(starts, at), hashes, starts, ends, part, sums)
+        yield Words(i, j, np.searchsorted(starts, at), hashes, starts, ends, part, at, sums)
 
 
 def prefix_hashes(group: Words, size: int) -> np.ndarray:
