@@ -69,8 +69,8 @@ class FactorizationMachine:
 def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 1) -> FactorizationMachine:
     """Fit on the term buckets of each text and its 0/1 labels.
 
-    A fifth of the texts is kept back to place the even score: halfway between
-    where nearly all clean texts end and where most toxic ones begin.
+    A fifth of the texts is kept back to place the even score: where nearly all
+    clean texts end, or halfway from there to where most toxic ones begin.
     """
     random = np.random.default_rng(seed)
     order = random.permutation(len(texts))
@@ -80,7 +80,8 @@ def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 1) -> Fa
         limits = np.concatenate([[0], np.cumsum([len(texts[i]) for i in back])])
         margins = machine.margins(np.concatenate([texts[i] for i in back]), limits)
         clean, found = margins[toxic[back] == 0], margins[toxic[back] > 0]
-        machine.bias -= float((np.quantile(clean, 0.999) + np.quantile(found, 0.05)) / 2)
+        end, begin = np.quantile(clean, 0.999), np.quantile(found, 0.05)
+        machine.bias -= float(max(end, (end + begin) / 2))
     return machine
 
 
