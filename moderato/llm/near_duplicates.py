@@ -7,9 +7,10 @@ and of each minimum only the lowest bits are kept, packed into a few integers.
 Comparing packed signatures by bit counts, corrected for chance agreement,
 drops poor candidates; the rest are confirmed on the full shingle sets.
 
-Candidates of a key are not paired with each other. Each is compared with one
-of them, the hub, which joins a group of near copies in one step per member.
-Only members that still belong to different groups are compared further.
+Candidates of a key are not paired with each other. One of them is the hub, and in
+each round a document is compared with one of its keys' hubs, which joins a group
+of near copies in one step per member. Only members of a key that still belong to
+different groups are compared further.
 """
 
 from __future__ import annotations
@@ -27,16 +28,15 @@ from moderato.llm.words import SPACED, Words, mix, words
 from moderato.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Hash functions, and how many of their minima make up one of the bands.
-MINIMA, BAND_ROWS = 128, 5
-BANDS = MINIMA // BAND_ROWS
+#: Hash functions, and the bands that the first of their minima make up.
+MINIMA, BANDS, BAND_ROWS = 512, 40, 8
 #: Bits kept of each minimum.
 KEPT_BITS = 4
-#: Candidates estimated this far below the threshold go unconfirmed: five standard
-#: deviations of the estimate, so about one link in three million is lost to it.
-ESTIMATE_MARGIN = 0.17
+#: Candidates estimated this far below the threshold go unconfirmed: over four standard
+#: deviations, so of links right at the threshold about one in 100,000 is lost to it.
+ESTIMATE_MARGIN = 0.07
 #: Rounds in which candidates are compared with a hub before the rest are paired.
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 
 _random = np.random.default_rng(20)
 _MULTIPLIERS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -110,19 +110,19 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity estimated from two packed signatures: the share of equal
+def estimated_similarity(a: Column, b: Column, minima: int = MINIMA) -> Column:
+    """Jaccard similarity estimated from the first ``minima`` of two packed signatures: the share of equal
     minima, less the agreement that kept bits show by chance."""
     ones = F.lit(sum(1 << i for i in range(0, 64, KEPT_BITS)))
     differing = F.lit(0)
-    for i in range(MINIMA * KEPT_BITS // 64):
+    for i in range(minima * KEPT_BITS // 64):
         x = a[i].bitwiseXOR(b[i])
         folded = x
         for shift in range(1, KEPT_BITS):
             folded = folded.bitwiseOR(F.shiftrightunsigned(x, shift))
         differing = differing + F.bit_count(folded.bitwiseAND(ones))
     chance = 2.0**-KEPT_BITS
-    return (1 - differing / MINIMA - chance) / (1 - chance)
+    return (1 - differing / minima - chance) / (1 - chance)
 
 
 def _confirm(percent: int):
@@ -180,20 +180,24 @@ def _links(texts: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     members = stored(keys.join(shared.select("key"), "key"), "candidates")
     taking_part = members.select(F.col("id").alias("doc_id")).distinct()
     known = stored(
-        texts.join(taking_part, "doc_id").join(firsts.select("doc_id", "bits"), "doc_id").select(F.col("doc_id").alias("id"), "text", "bits"),
+        texts.join(taking_part, "doc_id").join(firsts.select("doc_id", "bits", "n_shingles"), "doc_id").select(
+            F.col("doc_id").alias("id"), "text", F.struct("n_shingles", "bits").alias("signature")
+        ),
         "candidate_texts",
     )
-    cut = percent / 100 - ESTIMATE_MARGIN
+    signatures = known.select("id", "signature")
+
+    def likely(a: str, b: str) -> Column:
+        n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+        # Sets of too different sizes can't be similar, whatever they share.
+        sizes = 100 * F.least(n, m) >= percent * F.greatest(n, m)
+        bits, least = (F.col(f"{a}.bits"), F.col(f"{b}.bits")), percent / 100
+        # Most pairs fail on a quarter of the minima, with twice the margin.
+        coarse = estimated_similarity(*bits, MINIMA // 4) >= least - 2 * ESTIMATE_MARGIN
+        return sizes & coarse & (estimated_similarity(*bits) >= least - ESTIMATE_MARGIN)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        bits = known.select("id", "bits")
-        near = (
-            pairs.join(bits.toDF("a", "bits_a"), "a")
-            .join(bits.toDF("b", "bits_b"), "b")
-            .filter(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= cut)
-            .select("a", "b")
-        )
-        sides = near.join(known.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        sides = pairs.join(known.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
             known.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
         )
         return sides.mapInArrow(_confirm(percent), "a long, b long, linked boolean").filter("linked").select("a", "b")
@@ -206,20 +210,28 @@ def _links(texts: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
         pairs = (
             open_members.join(hubs, "key")
             .filter(F.col("component") != F.col("hub.component"))
+            .groupBy("id")
+            .agg(F.min("hub").alias("hub"))
             .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
             .distinct()
+            .join(signatures.toDF("a", "signature_a"), "a")
+            .join(signatures.toDF("b", "signature_b"), "b")
+            .filter(likely("signature_a", "signature_b"))
+            .select("a", "b")
         )
         found = stored(confirmed(pairs), "confirmed")
         links = found if links is None else links.union(found)
         open_members = _open(members, connected_components(links))
         if open_members.isEmpty():
             return links
+    # In a pair from two components one lies outside the key's first component, so a
+    # group that is joined already isn't paired with itself.
     other = open_members.select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    bits = known.select("id", "bits")
     rest = (
-        open_members.join(bits, "id")
-        .join(other.join(bits.toDF("other", "other_bits"), "other"), "key")
-        .filter((F.col("component") < F.col("other_component")) & (estimated_similarity(F.col("bits"), F.col("other_bits")) >= cut))
+        open_members.filter(F.col("component") > F.col("least"))
+        .join(signatures, "id")
+        .join(other.join(signatures.toDF("other", "other_signature"), "other"), "key")
+        .filter((F.col("component") > F.col("other_component")) & likely("signature", "other_signature"))
         .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         .distinct()
     )
@@ -232,7 +244,7 @@ def _open(members: DataFrame, components: DataFrame) -> DataFrame:
         "key", "id", F.coalesce("component", "id").alias("component")
     )
     split = now.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    return stored(now.join(split.select("key"), "key"), "open_candidates")
+    return stored(now.join(split.select("key", "least"), "key"), "open_candidates")
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
