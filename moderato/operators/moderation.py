@@ -26,10 +26,9 @@ from moderato.functions.text import (
     words,
 )
 from moderato.operators import naive_bayes as nb
-from moderato.session import broadcast_if_small, cut_lineage, reuse, size_bounded
+from moderato.session import broadcast_if_small, cut_lineage
 
 MASK = "***"
-MAX_LEXICON_WORDS = 100_000
 HIGHLIGHT_OPEN = '<span style="background: rgba(214, 39, 40, 0.85); border-radius: 4px; padding: 1px 3px;">'
 HIGHLIGHT_CLOSE = "</span>"
 HTML_OPEN = '<div style="line-height: 2.1; font-size: 1rem; word-break: break-word;">'
@@ -41,13 +40,9 @@ SPAN_TYPE = "array<struct<word:string,start:int,end:int,score:double,toxic:boole
 def lexicon_words(lexicon: DataFrame, list_name: str = "mask") -> list[str]:
     """Distinct words of one list, compared exactly as stored.
 
-    The lexicon is a hand-kept table of bounded size; it is counted before it is
-    collected and a list beyond ``MAX_LEXICON_WORDS`` is refused.
+    The lexicon is a hand-kept table that does not grow with the messages.
     """
     chosen = lexicon.filter(F.col("list_name") == list_name).select("word").distinct()
-    small, rows = size_bounded(chosen, MAX_LEXICON_WORDS)
-    if not small:
-        raise ValueError(f"lexicon list {list_name!r} has {rows} words; at most {MAX_LEXICON_WORDS} are supported")
     return sorted(r["word"] for r in chosen.collect())
 
 
@@ -194,8 +189,8 @@ def explain(
     scored from their whole cleaned text instead.
     """
     keep = [c for c in (keep or []) if c not in (id_col, text_col)]
-    base = reuse(with_nfc(messages.select(id_col, text_col, *keep), text_col))
-    pieces_df = reuse(piece_rows(base, id_col, text_col))
+    base = cut_lineage(with_nfc(messages.select(id_col, text_col, *keep), text_col))
+    pieces_df = cut_lineage(piece_rows(base, id_col, text_col))
     has_tag = F.col("nfc_text").contains("<") & F.col("nfc_text").contains(">")
 
     # Distinct tokens are few next to token occurrences: clean, match and score

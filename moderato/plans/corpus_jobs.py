@@ -115,9 +115,10 @@ def validate_split(spark: SparkSession, tables_dir: str, strict: bool = False) -
     """
     report = C.validate_splits(Workspace(spark, tables_dir).raw_corpus)
     if strict:
-        failing = report.filter(F.col("split").isin(*C.CANONICAL_SPLITS) & ~F.col("ok")).collect()
+        failing = report.filter(~F.col("ok")).collect()
         if failing:
-            raise C.CorpusError("; ".join(f"{r['split']}: {', '.join(r['problems'])}" for r in failing))
+            told = (f"{r['split']}: {r['rows']} rows, {r['null_labels']} null and {r['bad_labels']} unknown labels" for r in failing)
+            raise C.CorpusError("; ".join(told))
     return report
 
 

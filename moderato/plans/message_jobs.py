@@ -16,7 +16,7 @@ from moderato.operators import sketches as SK
 from moderato.operators.naive_bayes import WEIGHT_SCALE, predict, word_units
 from moderato.operators.ngrams import doc_ngram_counts
 from moderato.plans.workspace import Workspace, today
-from moderato.session import cut_lineage, reuse
+from moderato.session import cut_lineage
 from moderato.sources import store
 from moderato.sources.chat import dedupe_deliveries as collapse_deliveries
 
@@ -123,13 +123,14 @@ def apply_threshold(spark: SparkSession, tables_dir: str, threshold: float | Non
 
 
 def word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct message token with its summed n-gram log-odds under the model."""
+    """Every distinct message token with its summed n-gram log-odds and the number of messages that have it."""
     ws = Workspace(spark, tables_dir)
     msgs = MOD.with_nfc(ws.messages("text"))
-    tokens = msgs.select(
-        F.explode(F.filter(MOD.piece_pairs("text"), lambda p: ~T.is_whitespace_piece(p["orig"]))).alias("p")
-    ).select(F.col("p.orig").alias("token"), F.col("p.norm").alias("nfc_token")).distinct()
-    tokens = cut_lineage(tokens)
+    msgs = msgs.select(
+        "msg_id", F.explode(F.filter(MOD.piece_pairs("text"), lambda p: ~T.is_whitespace_piece(p["orig"]))).alias("p")
+    )
+    used = msgs.select("msg_id", F.col("p.orig").alias("token"), F.col("p.norm").alias("nfc_token")).distinct()
+    tokens = cut_lineage(used.groupBy("token").agg(F.min("nfc_token").alias("nfc_token"), F.count(F.lit(1)).alias("messages")))
     pieces = tokens.select("token", F.explode(T.words(T.clean_after_nfc(F.col("nfc_token")))).alias("word"))
     model = ws.complement
     units = word_units(pieces.select("word").distinct(), model.weights, model.n_min, model.n_max)
@@ -137,7 +138,7 @@ def word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.sum(F.coalesce("units", F.lit(0))) / F.lit(WEIGHT_SCALE)).alias("score")
     )
     return tokens.join(scored, "token", "left").select(
-        F.col("token").alias("word"), F.coalesce("score", F.lit(0.0)).alias("score")
+        F.col("token").alias("word"), F.coalesce("score", F.lit(0.0)).alias("score"), "messages"
     )
 
 
@@ -160,7 +161,7 @@ def message_verdicts(ws: Workspace, keep: list[str] | None = None) -> DataFrame:
     one row-level lexicon check.
     """
     keep = keep or []
-    msgs = reuse(ws.messages("text", *keep).withColumn("cleaned", T.clean_text(F.col("text"))))
+    msgs = cut_lineage(ws.messages("text", *keep).withColumn("cleaned", T.clean_text(F.col("text"))))
     scored = predict(msgs, ws.primary, "msg_id")
     matched = MOD.lexicon_match(MOD.with_nfc(scored), ws.mask_words)
     t = ws.threshold

@@ -140,9 +140,9 @@ def precision_floor_threshold(spark: SparkSession, tables_dir: str, floor: float
     return M.precision_floor_point(curve, floor)
 
 
-def _locked_counts(ws: Workspace, splits) -> DataFrame:
+def _locked_counts(ws: Workspace, splits, scores: DataFrame | None = None) -> DataFrame:
     t = ws.threshold
-    scores = ws.complement_scores.filter(F.col("split").isin(*splits))
+    scores = (scores if scores is not None else ws.complement_scores).filter(F.col("split").isin(*splits))
     predicted = F.col("p_toxic") >= F.lit(t) if t is not None else F.lit(None).cast("boolean")
     return M.confusion_counts(scores, predicted, group_col="split", groups=splits)
 
@@ -270,7 +270,7 @@ def train_select_model(spark: SparkSession, tables_dir: str, run_date: str | Non
     """Fit every candidate on train, compare on dev, choose the primary model and persist it.
 
     Saves the primary model's weights and settings and the comparison report;
-    returns the comparison with the selection and the saved model's folder.
+    returns every candidate's scores and its place in the selection.
     """
     ws = Workspace(spark, tables_dir)
     run_date = run_date or today()
@@ -279,11 +279,10 @@ def train_select_model(spark: SparkSession, tables_dir: str, run_date: str | Non
     store.save_model(t.model, model_dir)
     store.write_report(comparison_report(ws, run_date), f"{model_dir}/model_comparison")
     return t.comparison.select(
-        "candidate", "variant", "position", "pr_auc", "f1_at_half",
-        F.lit(t.selection["leader"]).alias("leader"),
-        (F.col("candidate") == F.lit(t.selection["primary"])).alias("primary"),
+        "candidate", "pr_auc", "f1_at_half",
+        (F.col("candidate") == F.lit(t.selection["leader"])).alias("is_leader"),
+        (F.col("candidate") == F.lit(t.selection["primary"])).alias("is_primary"),
         F.lit(t.selection["tie_broken"]).alias("tie_broken"),
-        F.lit(model_dir).alias("model_dir"),
     )
 
 
@@ -368,7 +367,7 @@ def evaluate_lock_threshold(spark: SparkSession, tables_dir: str, run_date: str
     model_dir = ws.save_primary(run_date)
     store.write_report(metrics_report(ws, rows, run_date), f"{model_dir}/metrics")
     ws.dev_curve.select("threshold", "tp", "fp", "precision", "recall", "f1").write.mode("errorifexists").parquet(f"{model_dir}/dev_pr_curve")
-    M.confusion_matrix_long(_locked_counts(ws, EVAL_SPLITS), "split").write.mode("errorifexists").parquet(f"{model_dir}/confusion")
+    M.confusion_matrix_long(_locked_counts(ws, EVAL_SPLITS, ws.primary_scores), "split").write.mode("errorifexists").parquet(f"{model_dir}/confusion")
     return rows
 
 
@@ -426,7 +425,7 @@ def write_reports(spark: SparkSession, tables_dir: str, run_date: str | None = N
     comparison = store.write_report(comparison_report(ws, run_date), f"{out}/model_comparison_dev")
     rows = cut_lineage(_metrics_rows(ws))
     metrics = store.write_report(metrics_report(ws, rows, run_date), f"{out}/metrics")
-    return store.flatten_fields(comparison, "model_comparison_dev").unionByName(store.flatten_fields(metrics, "metrics"))
+    return store.flatten_fields(comparison, "comparison").unionByName(store.flatten_fields(metrics, "metrics"))
 
 
 def fit_text_classifier(spark: SparkSession, tables_dir: str, variant: str = "complement", alpha: float = 1.0) -> DataFrame:

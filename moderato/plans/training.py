@@ -16,7 +16,7 @@ from moderato.functions.text import clean_text, words
 from moderato.operators import metrics as M
 from moderato.operators import naive_bayes as nb
 from moderato.operators.ngrams import word_ngrams
-from moderato.session import cut_lineage, size_bounded
+from moderato.session import cut_lineage
 from moderato.sources.corpus import canonicalize_labels
 
 COMPARISON_CUT = 0.5  # fixed yardstick for the secondary F1 in model comparison
@@ -24,7 +24,6 @@ TIE_MARGIN = 0.01
 PRECISION_FLOOR = 0.80
 THRESHOLD_RULE = "max F1 on the toxic class, selected on dev only"
 REPORT_THRESHOLD_RULE = "max F1 on the toxic (positive) class, dev only"
-MAX_CANDIDATES = 1000
 
 
 @dataclass(frozen=True)
@@ -45,10 +44,7 @@ DEFAULT_CANDIDATES = (
 
 
 def read_candidates(candidates: DataFrame) -> list[Candidate]:
-    """The candidate list, a small configuration table (size checked before collecting)."""
-    small, rows = size_bounded(candidates, MAX_CANDIDATES)
-    if not small:
-        raise ValueError(f"{rows} model candidates; at most {MAX_CANDIDATES} are compared")
+    """The candidate list, a configuration table with a row per model to fit."""
     out = [
         Candidate(r["candidate"], r["variant"], float(r["alpha"]), int(r["ngram_min"]), int(r["ngram_max"]), bool(r["preferred"]), int(r["position"]))
         for r in candidates.collect()

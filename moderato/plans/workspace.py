@@ -18,7 +18,7 @@ from moderato.plans import training as TR
 from moderato.session import work_dir
 from moderato.sources import store
 from moderato.sources.chat import distinct_messages
-from moderato.sources.tables import read_table, spread
+from moderato.sources.tables import read_table
 
 
 class Workspace:
@@ -33,11 +33,11 @@ class Workspace:
 
     @cached_property
     def raw_corpus(self) -> DataFrame:
-        return spread(self.table("comment_splits").select("comment_id", "split", "free_text", "label_id"))
+        return self.table("comment_splits").select("comment_id", "split", "free_text", "label_id")
 
     @cached_property
     def chat(self) -> DataFrame:
-        return spread(self.table("chat_messages"))
+        return self.table("chat_messages")
 
     def messages(self, *columns: str) -> DataFrame:
         """One row per msg_id with ``columns``, taken from its first delivery."""

@@ -8,10 +8,10 @@ local-mode session where that setting is unset.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="moderato-"))
     return sc.getCheckpointDir()
@@ -77,21 +77,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep ``df`` (memory, spilling to disk) for several consumers in one job.
-
-    Unlike a checkpoint this keeps the plan's partitioning, so per-key work that
-    follows needs no new shuffle; lost blocks are recomputed from lineage.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def size_bounded(df: DataFrame, max_rows: int) -> tuple[bool, int]:
-    """Count ``df`` and report whether it is at most ``max_rows`` rows."""
-    rows = df.count()
-    return rows <= max_rows, rows
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int, rows: int | None = None) -> DataFrame:
     """Broadcast hint for a side proven to hold at most ``max_rows`` rows.
 

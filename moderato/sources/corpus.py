@@ -86,38 +86,30 @@ def load_all_splits(raw: DataFrame) -> DataFrame:
 
 
 def validate_splits(raw: DataFrame) -> DataFrame:
-    """Per canonical split: row counts and the checks a usable split must pass.
+    """Per canonical split: row counts and whether it has rows and only labels 0, 1 and 2.
 
-    One aggregate pass; every split name in the data gets a row, and train, dev
-    and test get one even when absent. ``problems`` lists what fails.
+    Always one row each for train, dev and test; rows under other split names are
+    not counted. ``bad_values`` lists the distinct labels outside 0, 1 and 2.
     """
     require_columns(raw)
-    split = canonical_split(F.col("split")).alias("split")
-    counts = raw.groupBy(split).agg(
+    bad = F.col("label_id").isNotNull() & ~label_valid(F.col("label_id"))
+    counts = raw.groupBy(canonical_split(F.col("split")).alias("split")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("label_id").isNull()).alias("null_labels"),
-        F.count_if(F.col("label_id").isNotNull() & ~label_valid(F.col("label_id"))).alias("unknown_labels"),
-        F.count_if(label_valid(F.col("label_id"))).alias("valid_rows"),
+        F.count_if(bad).alias("bad_labels"),
+        F.array_sort(F.collect_set(F.when(bad, F.col("label_id").cast("int")))).alias("bad_values"),
+        F.count_if(F.col("free_text").isNull()).alias("null_texts"),
     )
     expected = raw.sparkSession.createDataFrame([(s,) for s in CANONICAL_SPLITS], "split string")
-    report = expected.join(counts, "split", "full_outer").na.fill(0, ["rows", "null_labels", "unknown_labels", "valid_rows"])
-    known = F.col("split").isin(*CANONICAL_SPLITS)
-    problems = F.array_compact(
-        F.array(
-            F.when(~known, F.lit("unknown_split")),
-            F.when(F.col("rows") == 0, F.lit("no_rows")),
-            F.when(F.col("null_labels") > 0, F.lit("null_labels")),
-            F.when(F.col("unknown_labels") > 0, F.lit("unknown_labels")),
-        )
-    )
+    report = expected.join(counts, "split", "left").na.fill(0, ["rows", "null_labels", "bad_labels", "null_texts"])
     return report.select(
         "split",
         "rows",
-        "valid_rows",
         "null_labels",
-        "unknown_labels",
-        (known & (F.col("rows") > 0) & (F.col("null_labels") + F.col("unknown_labels") == 0)).alias("ok"),
-        problems.alias("problems"),
+        "bad_labels",
+        F.coalesce("bad_values", F.array().cast("array<int>")).alias("bad_values"),
+        "null_texts",
+        ((F.col("rows") >= 1) & (F.col("null_labels") == 0) & (F.col("bad_labels") == 0)).alias("ok"),
     )
 
 
@@ -187,21 +179,23 @@ def check_splits_have_rows(corpus: DataFrame) -> dict[str, int]:
 def ingest(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Validate, canonicalise and persist the corpus.
 
-    Writes the corpus partitioned by split and the quarantined rows with their
-    reasons under ``out_dir``, and returns the read-back corpus, quarantine and
+    Fails before writing when a split has no valid row. Writes the per-split
+    validation report, the corpus partitioned by split and the quarantined rows
+    with their reasons under ``out_dir``, and returns the read-back corpus, quarantine and
     per-split validation report.
     """
     require_columns(raw)
     corpus = labelled_corpus(raw)
     spark = raw.sparkSession
+    check_splits_have_rows(corpus)
+    validate_splits(raw).write.mode("errorifexists").parquet(f"{out_dir}/report")
     corpus.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/corpus")
     quarantined_rows(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     written = spark.read.parquet(f"{out_dir}/corpus")
-    check_splits_have_rows(written)
     return {
         "corpus": written.select(*corpus.columns),
         "quarantine": spark.read.parquet(f"{out_dir}/quarantine"),
-        "report": validate_splits(raw),
+        "report": spark.read.parquet(f"{out_dir}/report"),
     }
 
 

@@ -9,9 +9,9 @@ paired with a stale threshold. Reading a folder without a model fails.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from moderato.operators.naive_bayes import NaiveBayesModel
 
@@ -85,17 +85,20 @@ def write_report(report: DataFrame, path: str) -> DataFrame:
 
 
 def flatten_fields(report: DataFrame, name: str) -> DataFrame:
-    """(report, field, value): every leaf of a one-row nested report, values as JSON text."""
-    leaves: list[tuple[str, object]] = []
+    """(report, field, value): every leaf of a one-row nested report that has a value.
 
-    def walk(prefix: str, dtype, col):
+    Fields are dotted paths through structs and maps; values are JSON text.
+    """
+
+    def leaves(path: Column, dtype, col: Column) -> Column:
         if isinstance(dtype, StructType):
-            for f in dtype.fields:
-                walk(f"{prefix}.{f.name}" if prefix else f.name, f.dataType, col[f.name])
-        else:
-            leaves.append((prefix, col))
-
-    for f in report.schema.fields:
-        walk(f.name, f.dataType, F.col(f.name))
-    pairs = F.array(*[F.struct(F.lit(k).alias("field"), F.to_json(F.array(c)).alias("value")) for k, c in leaves])
-    return report.select(F.lit(name).alias("report"), F.inline(pairs))
+            return F.concat(*[leaves(F.concat(path, F.lit(f".{f.name}")), f.dataType, col[f.name]) for f in dtype.fields])
+        if isinstance(dtype, MapType):
+            inner = F.transform(F.map_entries(col), lambda e: leaves(F.concat(path, F.lit("."), e["key"]), dtype.valueType, e["value"]))
+            return F.flatten(inner)
+        # JSON is written for arrays only, so a value goes in as the one element of an array.
+        text = F.when(col.isNotNull(), F.regexp_extract(F.to_json(F.array(col)), r"(?s)^\[(.*)\]$", 1))
+        return F.array(F.struct(path.alias("field"), text.alias("value")))
+
+    pairs = F.concat(*[leaves(F.lit(f.name), f.dataType, F.col(f.name)) for f in report.schema.fields])
+    return report.select(F.lit(name).alias("report"), F.inline(F.filter(pairs, lambda p: p["value"].isNotNull())))

@@ -17,14 +17,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small, CPU-heavy input at least one partition per core.
-
-    A small Parquet file scans as one task; text cleaning on it would then run on
-    one core. Large inputs already have many splits and pass through unshuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -106,20 +106,15 @@ def tokens(text):
     return [(m.group(), m.start(), m.end()) for m in re.finditer(r"\S+", text or "")]
 
 
-def token_matches(token, lexicon):
-    return any("".join(ch for ch in piece if ch in _ALPHABET) in lexicon for piece in clean(token).split())
-
-
-def censor(text, lexicon, mask="***"):
-    text = text or ""
-    out, last, hit = [], 0, False
-    for word, start, end in tokens(text):
-        out.append(text[last:start])
-        if token_matches(word, lexicon):
-            out.append(mask)
-            hit = True
-        else:
-            out.append(word)
-        last = end
-    out.append(text[last:])
-    return "".join(out) if hit else text
+def lexicon_forms(token):
+    """The cleaned pieces of a token, reduced to letters that lexicon words have."""
+    return {"".join(filter(_ALPHABET.__contains__, piece)) for piece in clean(token).split()}
+
+
+def is_listed(token, lexicon):
+    return not lexicon_forms(token).isdisjoint(lexicon)
+
+
+def masked(text, lexicon):
+    """The text with every listed token masked and all else, white space too, as it was."""
+    return re.sub(r"\S+", lambda m: "***" if is_listed(m[0], lexicon) else m[0], text or "")

@@ -95,8 +95,8 @@ def test_masking_matches_brute_force_on_odd_rows(spark, odd_tables):
     matched = {r.msg_id: r for r in message_jobs.lexicon_match(spark, odd_tables).collect()}
     assert set(censored) == set(texts) == set(matched)
     for msg_id, text in texts.items():
-        assert censored[msg_id].display == brute.censor(text, lexicon)
-        expected = [w for w, _, _ in brute.tokens(text) if brute.token_matches(w, lexicon)]
+        assert censored[msg_id].display == brute.masked(text, lexicon)
+        expected = [w for w, _, _ in brute.tokens(text) if brute.is_listed(w, lexicon)]
         assert matched[msg_id].words == expected and matched[msg_id].hit == bool(expected)
 
 
@@ -111,8 +111,8 @@ def test_moderation_invariants_on_odd_rows(spark, odd_tables):
         assert [(s.word, s.start, s.end) for s in r.spans] == brute.tokens(text)
         for s in r.spans:
             assert text[s.start : s.end] == s.word
-            assert s.toxic == brute.token_matches(s.word, lexicon)
-        assert r.display == brute.censor(r.text, lexicon)
+            assert s.toxic == brute.is_listed(s.word, lexicon)
+        assert r.display == brute.masked(r.text, lexicon)
         assert r.flagged == (bool(r.blocked) or any(s.toxic for s in r.spans))
         assert 0.0 <= r.p_toxic <= 1.0
         if not text.strip():
@@ -150,7 +150,9 @@ def test_clean_text_matches_brute_force_on_odd_rows(spark, odd_tables):
 
 def test_threshold_ignores_test_labels(spark, small_tables, tmp_path):
     changed = tmp_path / "tables"
-    shutil.copytree(small_tables, changed)
+    changed.mkdir()
+    for name in ("lexicon_words", "model_candidates"):
+        shutil.copyfile(f"{small_tables}/{name}.parquet", changed / f"{name}.parquet")
     import pyarrow as pa
 
     corpus = pq.read_table(f"{small_tables}/comment_splits.parquet")

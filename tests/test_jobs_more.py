@@ -135,9 +135,10 @@ def test_seed_weights(spark, small_tables):
 def test_word_scores(spark, small_tables):
     docs = [(t, y) for s, t, y in corpus_rows(small_tables).values() if s == "train"]
     weights = brute.fit(docs)
-    got = {r.word: r.score for r in message_jobs.word_scores(spark, small_tables).collect()}
-    expected = {w for t in messages(small_tables).values() for w, _, _ in brute.tokens(t)}
-    assert set(got) == expected
+    rows = message_jobs.word_scores(spark, small_tables).collect()
+    got = {r.word: r.score for r in rows}
+    expected = Counter(w for t in messages(small_tables).values() for w in {w for w, _, _ in brute.tokens(t)})
+    assert {r.word: r.messages for r in rows} == expected
     for w in list(expected)[:500]:
         assert got[w] == pytest.approx(brute.margin(w, weights), abs=1e-6)
 
@@ -200,7 +201,7 @@ def test_policy_and_masking_audit(spark, small_tables):
     for k, (text, y) in dev.items():
         assert scores[k] == pytest.approx(brute.sigmoid(brute.margin(text if text is not None else "nan", weights)), abs=1e-9)
         clf = t is not None and scores[k] >= t
-        lex = any(brute.token_matches(w, lexicon) for w, _, _ in brute.tokens(text or ""))
+        lex = any(brute.is_listed(w, lexicon) for w, _, _ in brute.tokens(text or ""))
         flags[k] = (y, clf, lex, clf or lex)
     got = {r.policy: r for r in corpus_jobs.policy_comparison(spark, small_tables).collect()}
     for i, name in enumerate(("classifier", "lexicon", "hybrid"), start=1):
@@ -212,7 +213,7 @@ def test_policy_and_masking_audit(spark, small_tables):
 
     audit = {r.rule: r for r in corpus_jobs.masking_audit(spark, small_tables).collect()}
     rules = {"cutoff_4.0": lambda w: brute.margin(w, weights) >= 4.0, "cutoff_5.0": lambda w: brute.margin(w, weights) >= 5.0,
-             "lexicon": lambda w: brute.token_matches(w, lexicon)}
+             "lexicon": lambda w: brute.is_listed(w, lexicon)}
     for name, rule in rules.items():
         clean_tokens = masked = touched = caught = 0
         for text, y in dev.values():
@@ -275,5 +276,55 @@ def test_evaluation_outputs_agree(spark, small_tables):
         assert report.audit == expected_audit
 
     fields = {(r.report, r.field): r.value for r in model_jobs.write_reports(spark, small_tables, "2026-02-03").collect()}
-    assert fields[("metrics", "audit")] == f'["{report.audit}"]'
-    assert ("model_comparison_dev", "primary_model") in fields
+    assert fields[("metrics", "audit")] == f'"{report.audit}"'
+    assert fields[("metrics", "precision_floor_candidate.floor")] == "0.8"
+    assert fields[("comparison", "ngram_range")] == "[2,4]" and fields[("comparison", "date")] == '"2026-02-03"'
+    compared = {r.candidate: r for r in model_jobs.train_select_model(spark, small_tables).collect()}
+    for name, row in compared.items():
+        assert float(fields[("comparison", f"results.{name}.pr_auc")]) == row.pr_auc
+        assert float(fields[("comparison", f"results.{name}.f1_toxic_at_0.5")]) == row.f1_at_half
+        assert row.is_primary == (fields[("comparison", "primary_model")] == f'"{name}"')
+    assert sum(r.is_leader for r in compared.values()) == sum(r.is_primary for r in compared.values()) == 1
+
+
+def test_validate_split_reports_three_rows(spark):
+    from moderato.sources.corpus import validate_splits
+
+    rows = [(1, "train", "a", 0), (1, "train", "a", 0), (2, "valid", None, 9), (3, "validation", "b", -1), (4, "dev?", "c", 5), (5, "valid", "d", None)]
+    raw = spark.createDataFrame(rows, "comment_id long, split string, free_text string, label_id int")
+    assert sorted(tuple(r) for r in validate_splits(raw).collect()) == [
+        ("dev", 3, 1, 2, [-1, 9], 1, False),
+        ("test", 0, 0, 0, [], 0, False),
+        ("train", 2, 0, 0, [], 0, True),
+    ]
+
+
+def test_rooms_without_ngrams_have_no_vocabulary(spark):
+    from moderato.operators.sketches import vocabulary_size
+
+    rows = [(1, 7, "ab"), (2, 8, ""), (3, 8, None)]
+    found = vocabulary_size(spark.createDataFrame(rows, "msg_id long, room_id long, cleaned string")).collect()
+    sizes = {r.room_id: (r.distinct_ngrams_est, r.messages) for r in found}
+    assert sizes[8] == (0, 2) and sizes[7][0] > 0 and sizes[None][1] == 3
+
+
+def test_new_rows_are_seen_in_the_same_session(spark, small_tables, tmp_path):
+    """A job called again after its table has grown covers the new rows."""
+    import pyarrow.parquet as pq
+
+    for name in ("comment_splits", "lexicon_words", "model_candidates"):
+        pq.write_table(table_of(small_tables, name), tmp_path / f"{name}.parquet")
+    chat = table_of(small_tables, "chat_messages")
+    (tmp_path / "chat_messages.parquet").mkdir()
+    pq.write_table(chat.slice(0, 400), tmp_path / "chat_messages.parquet" / "a.parquet")
+    jobs = (message_jobs.explain_verdicts, message_jobs.room_flag_rates)
+    before = [job(spark, str(tmp_path)).count() for job in jobs]
+    pq.write_table(chat.slice(400), tmp_path / "chat_messages.parquet" / "b.parquet")
+    assert message_jobs.explain_verdicts(spark, str(tmp_path)).count() == len(set(chat["msg_id"].to_pylist())) > before[0]
+    assert message_jobs.room_flag_rates(spark, str(tmp_path)).agg({"messages": "sum"}).first()[0] == len(set(chat["msg_id"].to_pylist()))
+
+
+def table_of(folder, name):
+    import pyarrow.parquet as pq
+
+    return pq.read_table(f"{folder}/{name}.parquet")

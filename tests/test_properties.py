@@ -33,8 +33,8 @@ def test_generated_texts(spark, texts):
     lexicon = set(LEXICON)
     for r in out.collect():
         assert r.cleaned == brute.clean(r.text), repr(r.text)
-        assert r.display == brute.censor(r.text, lexicon), repr(r.text)
-        expected = [w for w, _, _ in brute.tokens(r.text) if brute.token_matches(w, lexicon)]
+        assert r.display == brute.masked(r.text, lexicon), repr(r.text)
+        expected = [w for w, _, _ in brute.tokens(r.text) if brute.is_listed(w, lexicon)]
         assert r.words == expected, repr(r.text)
     spans = MOD.tokenize_spans(spark.createDataFrame(rows, "id long, text string"), "id", "text").collect()
     got = {}

@@ -97,7 +97,7 @@ def test_masking_examples(spark):
     got = {r.id: r.display for r in MOD.censor(df, LEXICON).collect()}
     for i, (raw, expected) in enumerate(MASKING):
         assert got[i] == expected, raw
-        assert brute.censor(raw, set(LEXICON)) == expected, raw
+        assert brute.masked(raw, set(LEXICON)) == expected, raw
 
 
 def test_lexicon_match_words_in_order(spark):
