@@ -74,11 +74,13 @@ class Items:
 
 
 class Shard:
-    """The suffix array of a column of texts, over the words of some benchmark items."""
+    """The suffix array of a column of texts, over the words of some benchmark items.
 
-    def __init__(self, texts: pa.Array, items: Items):
+    Runs of fewer than ``least`` benchmark words are left out.
+    """
+
+    def __init__(self, texts: pa.Array, items: Items, least: int = 1):
         self.items = items
-        least = int(items.windows[1].min(initial=WINDOW))
         numbers, places, bounds, before = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], 0
         for group in words(texts, ALPHANUMERIC):
             own = items.numbers(group.hashes)
@@ -189,7 +191,8 @@ def _block(names: list[str | None], texts: list[str]) -> Items:
 
 
 def _matches(texts: pa.Array, earlier: pa.Array, items: Items) -> pa.Array:
-    shard = Shard(texts, items)
+    # Shorter runs than the shortest window can't hold one.
+    shard = Shard(texts, items, int(items.windows[1].min(initial=WINDOW)))
     total = np.diff(shard.bounds)
     place, window = shard.window_places()
     change = np.zeros(int(shard.bounds[-1]) + 1, np.int64)

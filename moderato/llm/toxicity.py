@@ -106,7 +106,7 @@ def _descend(texts: list[np.ndarray], toxic: np.ndarray, random: np.random.Gener
             gradient[:, 0] = 1
             gradient *= x * np.repeat(wrong, n)[:, None]
             touched, place = np.unique(buckets, return_inverse=True)
-            total = np.stack([np.bincount(place, gradient[:, k], len(touched)) for k in range(gradient.shape[1])], axis=1)
+            total = np.stack([np.bincount(place, gradient[:, k], len(touched)) for k in range(gradient.shape[1])], axis=1).astype(float)
             total += DECAY * table[touched]
             seen[touched] += total**2
             table[touched] -= STEP * total / np.sqrt(seen[touched])
