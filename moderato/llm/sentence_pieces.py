@@ -131,7 +131,8 @@ def decoded_text(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str =
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = _processor(shared.value)
         for lists in batches:
-            yield pa.array([processor.decode(x.as_py() or []) for x in lists], pa.string())
+            rows = (x.values.to_numpy().tolist() if x.is_valid else [] for x in lists)
+            yield pa.array([processor.decode(x) for x in rows], pa.string())
 
     return docs.withColumn(decoded, decode(F.col(ids)))
 
