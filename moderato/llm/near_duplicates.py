@@ -7,10 +7,10 @@ and of each minimum only the lowest bits are kept, packed into a few integers.
 Comparing packed signatures by bit counts, corrected for chance agreement,
 drops poor candidates; the rest are confirmed on the full shingle sets.
 
-Candidates of a key are not paired with each other. One of them is the hub, and in
-each round a document is compared with one of its keys' hubs, which joins a group
-of near copies in one step per member. Only members of a key that still belong to
-different groups are compared further.
+Candidates of a key are not paired with each other. One of them is the hub, and a
+document is compared with one of its keys' hubs, which joins a group of near copies
+in one step per member. Where members of a key still belong to different groups,
+those that share one of their rarest shingles are compared as well.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moderato.llm.components import connected_components
@@ -35,8 +35,6 @@ KEPT_BITS = 4
 #: Candidates estimated this far below the threshold go unconfirmed: over four standard
 #: deviations, so of links right at the threshold about one in 100,000 is lost to it.
 ESTIMATE_MARGIN = 0.07
-#: Rounds in which candidates are compared with a hub before the rest are paired.
-HUB_ROUNDS = 2
 
 _random = np.random.default_rng(20)
 _MULTIPLIERS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -110,19 +108,19 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def estimated_similarity(a: Column, b: Column, minima: int = MINIMA) -> Column:
-    """Jaccard similarity estimated from the first ``minima`` of two packed signatures: the share of equal
+def estimated_similarity(a: Column, b: Column) -> Column:
+    """Jaccard similarity estimated from two packed signatures: the share of equal
     minima, less the agreement that kept bits show by chance."""
     ones = F.lit(sum(1 << i for i in range(0, 64, KEPT_BITS)))
     differing = F.lit(0)
-    for i in range(minima * KEPT_BITS // 64):
+    for i in range(MINIMA * KEPT_BITS // 64):
         x = a[i].bitwiseXOR(b[i])
         folded = x
         for shift in range(1, KEPT_BITS):
             folded = folded.bitwiseOR(F.shiftrightunsigned(x, shift))
         differing = differing + F.bit_count(folded.bitwiseAND(ones))
     chance = 2.0**-KEPT_BITS
-    return (1 - differing / minima - chance) / (1 - chance)
+    return (1 - differing / MINIMA - chance) / (1 - chance)
 
 
 def _confirm(percent: int):
@@ -176,25 +174,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 def _links(texts: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) that connect all documents which confirmed pairs connect."""
     keys = firsts.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    members = stored(keys.join(shared.select("key"), "key"), "candidates")
+    shared = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("holders"))
+    members = stored(keys.join(shared.filter("least < most").select("key", "holders"), "key"), "candidates")
     taking_part = members.select(F.col("id").alias("doc_id")).distinct()
     known = stored(
         texts.join(taking_part, "doc_id").join(firsts.select("doc_id", "bits", "n_shingles"), "doc_id").select(
-            F.col("doc_id").alias("id"), "text", F.struct("n_shingles", "bits").alias("signature")
+            F.col("doc_id").alias("id"), "text", "n_shingles", "bits"
         ),
         "candidate_texts",
     )
-    signatures = known.select("id", "signature")
+    signatures = known.select("id", "n_shingles", "bits")
 
-    def likely(a: str, b: str) -> Column:
-        n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    def likely(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(signatures.toDF("a", "n", "bits_a"), "a").join(signatures.toDF("b", "m", "bits_b"), "b")
         # Sets of too different sizes can't be similar, whatever they share.
-        sizes = 100 * F.least(n, m) >= percent * F.greatest(n, m)
-        bits, least = (F.col(f"{a}.bits"), F.col(f"{b}.bits")), percent / 100
-        # Most pairs fail on a quarter of the minima, with twice the margin.
-        coarse = estimated_similarity(*bits, MINIMA // 4) >= least - 2 * ESTIMATE_MARGIN
-        return sizes & coarse & (estimated_similarity(*bits) >= least - ESTIMATE_MARGIN)
+        similar_sizes = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+        estimate = estimated_similarity(F.col("bits_a"), F.col("bits_b"))
+        return both.filter(similar_sizes & (estimate >= percent / 100 - ESTIMATE_MARGIN)).select("a", "b")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         sides = pairs.join(known.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
@@ -202,49 +198,75 @@ def _links(texts: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
         )
         return sides.mapInArrow(_confirm(percent), "a long, b long, linked boolean").filter("linked").select("a", "b")
 
-    links, open_members = None, members.withColumn("component", F.col("id"))
-    for turn in range(HUB_ROUNDS):
-        # A hub is the first member in an order that changes with the round.
-        place = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-        hubs = open_members.groupBy("key").agg(F.min(F.struct(place.alias("place"), "id", "component")).alias("hub"))
-        pairs = (
-            open_members.join(hubs, "key")
-            .filter(F.col("component") != F.col("hub.component"))
-            .groupBy("id")
-            .agg(F.min("hub").alias("hub"))
-            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
-            .distinct()
-            .join(signatures.toDF("a", "signature_a"), "a")
-            .join(signatures.toDF("b", "signature_b"), "b")
-            .filter(likely("signature_a", "signature_b"))
-            .select("a", "b")
-        )
-        found = stored(confirmed(pairs), "confirmed")
-        links = found if links is None else links.union(found)
-        open_members = _open(members, connected_components(links))
-        if open_members.isEmpty():
-            return links
-    # In a pair from two components one lies outside the key's first component, so a
-    # group that is joined already isn't paired with itself.
-    other = open_members.select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    rest = (
-        open_members.filter(F.col("component") > F.col("least"))
-        .join(signatures, "id")
-        .join(other.join(signatures.toDF("other", "other_signature"), "other"), "key")
-        .filter((F.col("component") > F.col("other_component")) & likely("signature", "other_signature"))
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .distinct()
-    )
+    # The hub is the member that meets the most documents, as the least edited copy does.
+    central = members.groupBy("id").agg(F.struct(F.sum("holders").alias("met"), "id").alias("hub"))
+    hubs = members.join(central, "id").groupBy("key").agg(F.max("hub").alias("hub"))
+    nearest = members.join(hubs, "key").filter("id != hub.id").groupBy("id").agg(F.max("hub").alias("hub"))
+    pairs = nearest.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+    links = stored(confirmed(likely(pairs)), "confirmed")
+    apart = _apart(members, connected_components(links))
+    if apart.isEmpty():
+        return links
+    rest = likely(_sharing_rare_shingles(known.join(apart, "id"), percent))
     return links.union(stored(confirmed(rest), "confirmed"))
 
 
-def _open(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of keys under which more than one component still meets."""
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents (id, component) with a key under which more than one component still meets."""
     now = members.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("component")
     )
     split = now.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    return stored(now.join(split.select("key", "least"), "key"), "open_candidates")
+    return stored(now.join(split.select("key"), "key").select("id", "component").distinct(), "apart")
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, components = (batch.column(c).to_numpy() for c in ("id", "component"))
+        for group in words(batch.column("text"), SPACED):
+            own = list(shingles(group))
+            sizes = np.array([len(s) for s in own])
+            sums = np.array([s.sum(dtype=np.uint64) for s in own], np.uint64).view(np.int64)
+            here = slice(group.first, group.last)
+            columns = [np.repeat(x, sizes) for x in (ids[here], components[here], sizes, sums)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (*columns, np.concatenate(own).view(np.int64))], ["id", "component", "n", "set", "shingle"]
+            )
+
+
+def _sharing_rare_shingles(docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from different components that share one of their rarest shingles.
+
+    Two sets as similar as ``percent`` differ in at most 100 - ``percent`` of a hundred
+    shingles of either. So in any common order each has a shared one among its first
+    that many and one more. With the rarest first, documents that share only a passage
+    of many others don't meet.
+    """
+    once = docs.select("id", "component", "text").dropDuplicates(["id", "text"])
+    rows = stored(once.mapInArrow(_shingle_rows, "id long, component long, n long, set long, shingle long"), "shingles")
+    holders = rows.groupBy("shingle").agg(F.count("*").alias("holders"))
+    rarest_first = Window.partitionBy("id", "set").orderBy("holders", "shingle")
+    first = (
+        rows.join(holders, "shingle")
+        .withColumn("place", F.row_number().over(rarest_first))
+        .filter((F.col("holders") > 1) & (F.col("place") <= F.floor((100 - percent) * F.col("n") / 100) + 1))
+        .select("shingle", "id", "component", "n", "place")
+    )
+    first = stored(first, "rare_shingles")
+    # In a pair from two components one lies outside the shingle's first component, so a
+    # group that is joined already isn't paired with itself.
+    least = first.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    outside = first.join(least, "shingle").filter("component > least").drop("least", "most")
+    other = first.toDF("shingle", "other", "other_component", "m", "other_place")
+    # If this is the first shingle they share, only those that follow it can be shared too.
+    most_shared = 1 + F.least(F.col("n") - F.col("place"), F.col("m") - F.col("other_place"))
+    enough = (100 + percent) * most_shared >= percent * (F.col("n") + F.col("m"))
+    return (
+        outside.join(other, "shingle")
+        .filter((F.col("component") > F.col("other_component")) & enough)
+        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        .distinct()
+    )
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:

@@ -54,11 +54,20 @@ def test_groups_match_all_pairs(spark):
     assert all(r["kept"] == (i == r["component_id"]) for i, r in found.items())
 
 
-def test_pairs_beyond_the_hubs_are_found(spark, monkeypatch):
-    monkeypatch.setattr(N, "HUB_ROUNDS", 1)
-    rows = list(enumerate(near_copies(2)))
-    found = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+@pytest.mark.parametrize("seed", [2, 3])
+def test_pairs_beyond_the_hubs_are_found(spark, monkeypatch, seed):
+    # No comparison with a hub confirms anything, so all links come from rare shingles.
+    real, calls = N._confirm, []
+
+    def confirm(percent):
+        calls.append(percent)
+        return real(1000 if len(calls) == 1 else percent)
+
+    monkeypatch.setattr(N, "_confirm", confirm)
+    rows = list(enumerate(near_copies(seed)))
+    found = N.near_duplicates(spark.createDataFrame(rows + rows[::2], "doc_id long, text string")).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected(rows)
+    assert len(calls) == 2
 
 
 def test_repeated_rows_and_missing_ids(spark):
