@@ -9,7 +9,7 @@ from moderato.operators import profile as P
 from moderato.operators import moderation as MOD
 from moderato.operators import metrics as M
 from moderato.plans.workspace import Workspace
-from moderato.session import checkpoint_root, work_dir
+from moderato.session import checkpoint_root, cut_lineage, work_dir
 from moderato.sources import corpus as C
 
 
@@ -133,6 +133,17 @@ def ingest_labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.ingest(ws.raw_corpus, work_dir(spark, "corpus"))["corpus"]
 
 
+def ingest_csv_corpus(spark: SparkSession, tables_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Ingest the corpus from CSV folders, one per split; by default from a fresh export of the table."""
+    if csv_dir is None:
+        csv_dir = work_dir(spark, "export")
+        C.export_raw_splits(Workspace(spark, tables_dir).table("comment_splits"), csv_dir)
+    # Kept once, so that free ids are the same in every output.
+    raw = cut_lineage(C.read_csv_splits(spark, csv_dir))
+    corpus = C.ingest(raw, work_dir(spark, "corpus"))["corpus"]
+    return corpus.select("comment_id", "split", "free_text", "label_id", "label")
+
+
 def materialize_clean_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the canonical corpus with cleaned text partitioned by split; a rerun replaces it."""
     ws = Workspace(spark, tables_dir)

@@ -8,6 +8,7 @@ and 2 hate; the model only needs clean versus toxic, so 1 and 2 become label 1.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -249,3 +250,38 @@ def read_exported_splits(spark, out_dir: str) -> DataFrame:
         .schema("comment_id bigint, free_text string, label_id int, split string")
         .csv(out_dir)
     )
+
+
+def read_csv_splits(spark, csv_dir: str) -> DataFrame:
+    """Read the folders train, dev and test (or ``split=train`` and so on) of CSV files.
+
+    Columns are found by their header. An empty field is null; all other text
+    stays as it is, but where records end in CR LF, Spark reads line breaks inside
+    fields as LF. Rows of files without comment_id get a free id each.
+    """
+    parts = []
+    for split in CANONICAL_SPLITS:
+        try:
+            part = (
+                spark.read.option("header", True)
+                .option("multiLine", True)
+                .option("escape", '"')
+                .csv(f"{csv_dir}/{{split=,}}{split}")
+            )
+        except AnalysisException as err:
+            raise CorpusError(f"no files for split {split} in {csv_dir}") from err
+        require_columns(part)
+        number = F.expr("try_cast(comment_id AS bigint)") if "comment_id" in part.columns else F.lit(None).cast("bigint")
+        parts.append(
+            part.select(
+                number.alias("comment_id"),
+                F.lit(split).alias("split"),
+                F.when(F.col("free_text") != "", F.col("free_text")).alias("free_text"),
+                F.expr("try_cast(label_id AS int)").alias("label_id"),
+                F.lit("comment_id" not in part.columns).alias("unnumbered"),
+            )
+        )
+    rows = parts[0].union(parts[1]).union(parts[2])
+    # Free ids are negative, so they never meet a given one.
+    number = F.when(F.col("unnumbered"), -1 - F.monotonically_increasing_id()).otherwise(F.col("comment_id"))
+    return rows.withColumn("comment_id", number).drop("unnumbered")
