@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -77,14 +78,17 @@ def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 1) -> Fa
     back, used = order[: len(order) // 5], order[len(order) // 5 :]
     machine = _descend([texts[i] for i in used], toxic[used], random)
     if len(back) and 0 < toxic[back].sum() < len(back):
-        limits = np.concatenate([[0], np.cumsum([len(texts[i]) for i in back])])
-        margins = machine.margins(np.concatenate([texts[i] for i in back]), limits)
+        margins = np.concatenate([_margins(machine, [texts[k] for k in back[i : i + BATCH]]) for i in range(0, len(back), BATCH)])
         clean, found = margins[toxic[back] == 0], margins[toxic[back] > 0]
         end, begin = np.quantile(clean, 0.999), np.quantile(found, 0.05)
         machine.bias -= float(max(end, (end + begin) / 2))
     return machine
 
 
+def _margins(machine: FactorizationMachine, texts: list[np.ndarray]) -> np.ndarray:
+    return machine.margins(np.concatenate(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])]))
+
+
 def _descend(texts: list[np.ndarray], toxic: np.ndarray, random: np.random.Generator) -> FactorizationMachine:
     table = random.normal(0, 0.01, (BUCKETS, 1 + FACTORS)).astype(np.float32)
     table[:, 0] = 0
@@ -123,6 +127,10 @@ def _bucket_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([labels, lists], ["toxic", "terms"])
 
 
+def _label_and_length(row: tuple[np.ndarray, int]) -> tuple[int, int]:
+    return row[1], len(row[0])
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorizationMachine:
     """Learn from ``labels(doc_id, toxic)`` and the texts of ``docs(doc_id, text)``.
 
@@ -137,12 +145,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         .limit(sample)
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
-    rows = texts.select("toxic", "text").mapInArrow(_bucket_lists, "toxic int, terms array<int>").toArrow().combine_chunks()
-    # Partitions arrive in no fixed order; the fit should not depend on it.
-    found = sorted(
-        ((t.values.to_numpy(), y) for t, y in zip(rows["terms"], rows["toxic"].to_pylist(), strict=True)),
-        key=lambda r: (r[1], len(r[0]), r[0].tobytes()),
-    )
+    rows = texts.select("toxic", "text").mapInArrow(_bucket_lists, "toxic int, terms array<int>").toArrow()
+    pairs = [(t.values.to_numpy(), y) for t, y in zip(rows["terms"], rows["toxic"].to_pylist(), strict=True)]
+    # Partitions arrive in no fixed order; the fit should not depend on it. Texts are
+    # compared by their terms only among those of one length, to hold few copies at once.
+    found = []
+    for _, alike in groupby(sorted(pairs, key=_label_and_length), key=_label_and_length):
+        found += sorted(alike, key=lambda r: r[0].tobytes())
     return fit_machine([t for t, _ in found], np.array([y for _, y in found], np.float32))
 
 
