@@ -15,7 +15,8 @@ those that share one of their rarest shingles are compared as well.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,11 @@ from moderato.llm.words import SPACED, Words, mix, words
 from moderato.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Hash functions, and the bands that the first of their minima make up.
+#: Hash functions, and the bands that the first of their minima make up, at least.
 MINIMA, BANDS, BAND_ROWS = 512, 40, 8
 #: Bits kept of each minimum.
 KEPT_BITS = 4
-#: Candidates estimated this far below the threshold go unconfirmed: over four standard
+#: Candidates estimated this far below a threshold of 0.85 go unconfirmed: over four standard
 #: deviations, so of links right at the threshold about one in 100,000 is lost to it.
 ESTIMATE_MARGIN = 0.07
 
@@ -42,6 +43,24 @@ _PLACES = _random.integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) | np.uint
 _ROWS = _random.integers(0, 1 << 63, BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 
 
+def bands_for(percent: int) -> int:
+    """The bands that documents right at ``percent`` need to share one but for one pair in
+    100,000. There are minima for that down to 80; below, more pairs are missed."""
+    apart = 1 - (percent / 100) ** BAND_ROWS
+    needed = math.ceil(math.log(1e-5) / math.log(apart)) if 0 < apart < 1 else BANDS
+    return min(max(needed, BANDS), MINIMA // BAND_ROWS)
+
+
+def margin_for(percent: int) -> float:
+    """``ESTIMATE_MARGIN``, widened as estimates scatter more at lower similarities."""
+
+    def scatter(similarity: float) -> float:
+        equal = similarity + (1 - similarity) * 2.0**-KEPT_BITS
+        return math.sqrt(equal * (1 - equal))
+
+    return ESTIMATE_MARGIN * max(1.0, scatter(percent / 100) / scatter(0.85))
+
+
 def shingles(group: Words) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text, as hashes. A text of fewer words
     than a shingle has its whole word sequence as the only one."""
@@ -82,30 +101,33 @@ def _lists(values: np.ndarray) -> pa.Array:
 SIGNATURE_TYPE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>"
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("doc_id")
-        for group in words(batch.column("text"), SPACED):
-            sizes, sums, xors, minima = [], [], [], []
-            for own in shingles(group):
-                sizes.append(len(own))
-                sums.append(own.sum(dtype=np.uint64))
-                xors.append(np.bitwise_xor.reduce(own * _PLACES[0]))
-                minima.append(_minima(own))
-            least = np.array(minima)
-            rows = least[:, : BANDS * BAND_ROWS].reshape(len(least), BANDS, BAND_ROWS).astype(np.uint64)
-            bands = mix((rows * _ROWS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    ids.slice(group.first, group.last - group.first),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(np.array(sums, np.uint64).view(np.int64)),
-                    pa.array(np.array(xors, np.uint64).view(np.int64)),
-                    _lists(bands),
-                    _lists(_packed(least)),
-                ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"],
-            )
+def _signatures(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id")
+            for group in words(batch.column("text"), SPACED):
+                sizes, sums, xors, minima = [], [], [], []
+                for own in shingles(group):
+                    sizes.append(len(own))
+                    sums.append(own.sum(dtype=np.uint64))
+                    xors.append(np.bitwise_xor.reduce(own * _PLACES[0]))
+                    minima.append(_minima(own))
+                least = np.array(minima)
+                rows = least[:, : n_bands * BAND_ROWS].reshape(len(least), n_bands, BAND_ROWS).astype(np.uint64)
+                bands = mix((rows * _ROWS).sum(axis=2, dtype=np.uint64) + np.arange(n_bands, dtype=np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        ids.slice(group.first, group.last - group.first),
+                        pa.array(sizes, pa.int64()),
+                        pa.array(np.array(sums, np.uint64).view(np.int64)),
+                        pa.array(np.array(xors, np.uint64).view(np.int64)),
+                        _lists(bands),
+                        _lists(_packed(least)),
+                    ],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"],
+                )
+
+    return sign
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -152,7 +174,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(texts.mapInArrow(_signatures, SIGNATURE_TYPE), "signatures")
+    signed = stored(texts.mapInArrow(_signatures(bands_for(percent)), SIGNATURE_TYPE), "signatures")
     filled = signed.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")), "classes")
     firsts = filled.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
@@ -190,7 +212,7 @@ def _links(texts: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
         # Sets of too different sizes can't be similar, whatever they share.
         similar_sizes = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
         estimate = estimated_similarity(F.col("bits_a"), F.col("bits_b"))
-        return both.filter(similar_sizes & (estimate >= percent / 100 - ESTIMATE_MARGIN)).select("a", "b")
+        return both.filter(similar_sizes & (estimate >= percent / 100 - margin_for(percent))).select("a", "b")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         sides = pairs.join(known.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(

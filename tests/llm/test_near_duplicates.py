@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from moderato.llm import near_duplicates as N
 from moderato.llm.components import connected_components
 from moderato.llm.words import SPACED, words
@@ -79,6 +80,21 @@ def test_repeated_rows_and_missing_ids(spark):
     assert kept.schema == docs.schema and sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1]
 
 
+def test_training_texts_keep_no_copies_at_a_similarity_of_80(spark):
+    own = [f"w{i}" for i in range(100)]
+    # Each changed word is in 5 of the 96 shingles: 86 of 106 are equal, then 81 of 111.
+    rows = [(k, " ".join(f"x{k}" if i in at else w for i, w in enumerate(own))) for k, at in enumerate([(), (30, 60), (20, 50, 80)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
+    assert N.without_near_duplicates(docs).count() == 3
+
+
+@pytest.mark.parametrize("percent", [80, 85, 90, 100])
+def test_bands_miss_few_pairs_at_the_limit(percent):
+    assert (1 - (percent / 100) ** N.BAND_ROWS) ** N.bands_for(percent) <= 1e-5
+    assert N.bands_for(85) == N.BANDS and N.margin_for(85) == N.ESTIMATE_MARGIN
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert N.near_duplicates(empty).count() == 0
