@@ -4,7 +4,9 @@ Three patterns find secrets by their form. Other random strings are found by how
 badly a tokenizer compresses them: common words take several characters to a
 token, random characters fewer than two. Long words of mixed characters with a
 low ratio are reported unless they are identifiers that are meant to be public,
-such as UUIDs, digests of a usual length and addresses.
+such as UUIDs, digests of a usual length and addresses. The user and password of a
+URL are no address. Strings of letters must also be random without their capitals
+and separators, since names like HAVE_SYS_PARAM_H take many tokens as well.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ _LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 #: Random strings have fewer characters to a token than this.
 MOST_CHARACTERS_PER_TOKEN = 2.2
+#: Letters alone, as lower-case words, must have fewer than this as well.
+MOST_LETTERS_PER_TOKEN = 2.1
 #: Lengths, in hex digits, of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 _PUBLIC = re.compile(
@@ -41,10 +45,12 @@ _PUBLIC = re.compile(
             r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
             *(rf"[0-9a-fA-F]{{{n}}}" for n in DIGEST_LENGTHS),
             r"[0-9_+/=-]+",
-            r"[A-Za-z]+([_/-]+[A-Za-z]+)*",
         ]
     )
 )
+_WORDS = re.compile(r"[A-Za-z]+([_/-]+[A-Za-z]+)*")
+#: What stands before the host of a URL: a user, or a user and a password with any characters.
+_URL_USER = re.compile(r"://((?:(?!://)[^\s/?#@:])*(?::(?:(?!://)[^\s@])*)?)@")
 
 SPAN_TYPE = "array<struct<kind:string,start:long,end:long>>"
 KINDS = ("assign", "access", "hex", "random")
@@ -58,19 +64,34 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def _is_random(string: str, ranks: bytes) -> bool:
+    encoding = _encoding(ranks)
+    if len(string) >= MOST_CHARACTERS_PER_TOKEN * len(encoding.encode_ordinary(string)):
+        return False
+    if not _WORDS.fullmatch(string):
+        return True
+    own = re.findall("[a-z]+", string.lower())
+    return sum(map(len, own)) < MOST_LETTERS_PER_TOKEN * len(encoding.encode_ordinary(" " + " ".join(own)))
+
+
 def find_secrets(text: str, ranks: bytes) -> list[tuple[int, int, int]]:
     """Spans (start, end, kind's place in KINDS) by start, then kind, in code points."""
     found = [(m.start(), m.end(), 0) for m in _ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), m.end(), 1) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), m.end(), 2) for m in _HEX.finditer(text)]
     known = sorted(found)
+    users = [m.span(1) for m in _URL_USER.finditer(text)]
     for m in _LONG.finditer(text):
         start, end = m.span()
-        if _PUBLIC.fullmatch(text, start, end) or text[end : end + 1] == "@" or text[max(0, start - 3) : start] == "://":
+        if text[max(0, start - 1) : start + 2] == "://":
+            start += 2
+        if _PUBLIC.fullmatch(text, start, end):
+            continue
+        if text[end : end + 1] == "@" and not any(a <= start and end <= b for a, b in users):
             continue
         if any(a < end and start < b for a, b, _ in known):
             continue
-        if end - start < MOST_CHARACTERS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(m[0])):
+        if _is_random(text[start:end], ranks):
             found.append((start, end, 3))
     return sorted(found, key=lambda s: (s[0], s[2]))
 
