@@ -24,6 +24,8 @@ from moderato.sources.tables import read_table
 RUN_WORDS, WINDOW = 3, 4
 #: Least share of a template's words that makes a match.
 LEAST_COVERAGE = 0.8
+#: Shorter notices must be there whole, as a single other word can name another license.
+LEAST_PARTIAL_WORDS = 15
 #: Words by which the alignment may drift, as a share of the template, and at least.
 BAND_SHARE, LEAST_BAND = 0.1, 2
 
@@ -99,7 +101,7 @@ def _found(group: Words, index: LicenseIndex) -> dict[int, list[tuple[int, int,
     for t, p, a, b in zip(text.tolist(), (places - group.bounds[text]).tolist(), low.tolist(), high.tolist(), strict=True):
         for template, place in index.where[a:b]:
             starts.setdefault((t, template), []).append(p - place)
-    found: dict[int, list[tuple[int, int, float, str]]] = {}
+    found: dict[int, list[tuple[int, int, float, str, int]]] = {}
     for (t, template), own in starts.items():
         wanted = index.words[template].tolist()
         band = max(LEAST_BAND, round(BAND_SHARE * len(wanted)))
@@ -112,19 +114,19 @@ def _found(group: Words, index: LicenseIndex) -> dict[int, list[tuple[int, int,
             base = max(0, start - band)
             a, b = group.bounds[t] + base, min(group.bounds[t + 1], group.bounds[t] + start + len(wanted) + band)
             equal, first, end = align(wanted, group.hashes[a:b].tolist(), start - base, band)
-            if equal >= LEAST_COVERAGE * len(wanted):
-                found.setdefault(t, []).append((base + first, base + end, equal / len(wanted), index.names[template]))
+            if equal >= (LEAST_COVERAGE if len(wanted) >= LEAST_PARTIAL_WORDS else 1) * len(wanted):
+                found.setdefault(t, []).append((base + first, base + end, equal / len(wanted), index.names[template], equal))
     return {t: _without_overlaps(own) for t, own in found.items()}
 
 
-def _without_overlaps(found: list[tuple[int, int, float, str]]) -> list[tuple[int, int, float, str]]:
-    """Of overlapping licenses the one with most words present, then the first by name."""
+def _without_overlaps(found: list[tuple[int, int, float, str, int]]) -> list[tuple[int, int, float, str]]:
+    """Of overlapping licenses the one with most words present, then the most complete, then the first by name."""
     chosen: list[tuple[int, int, float, str]] = []
     taken: set[int] = set()
-    for one in sorted(found, key=lambda f: (-(f[1] - f[0]) * f[2], f[3], f[0])):
+    for one in sorted(found, key=lambda f: (-f[4], -f[2], f[3], f[0])):
         if taken.isdisjoint(range(one[0], one[1])):
             taken.update(range(one[0], one[1]))
-            chosen.append(one)
+            chosen.append(one[:4])
     return sorted(chosen)
 
 
