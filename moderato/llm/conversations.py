@@ -55,7 +55,7 @@ def _jumps(messages: DataFrame) -> list[DataFrame]:
     """For each k the messages that have another 2^k above them: tree_id, message_id,
     above, and the scores of the messages from there down to it, its own excluded."""
     scored = messages.select("tree_id", F.col("message_id").alias("above"), F.coalesce("score", F.lit(0.0)).cast("double").alias("gain"))
-    parents = messages.select("tree_id", "message_id", F.col("parent_id").alias("above")).filter(F.col("above") != F.col("message_id"))
+    parents = messages.select("tree_id", "message_id", F.col("parent_id").alias("above"))
     largest = messages.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
     levels, level = [], stored(parents.join(scored, ["tree_id", "above"]), "replies_1")
     # Only messages on a circle of replies have as many above them as their tree has messages.
@@ -75,13 +75,14 @@ def best_branches(messages: DataFrame, most: int = 1) -> DataFrame:
     Takes tree_id, message_id, parent_id, role, text and score. Returns tree_id,
     leaf_id, place (1 for the best), above (how many messages up from the leaf),
     role and text. Ties go to the smaller leaf_id. A null score counts as 0. A
-    message whose parent is null or missing starts a branch; messages on or below a
-    circle of replies have no start and are left out, and so are rows without
+    message whose parent is null, missing or itself starts a branch; messages on or
+    below a longer circle of replies have no start and are left out, and so are rows without
     tree_id or message_id. Of rows that repeat a message the smallest counts.
     """
     columns = ["parent_id", "role", "text", "score"]
     known = messages.dropna(subset=["tree_id", "message_id"]).groupBy("tree_id", "message_id")
     messages = stored(known.agg(F.min(F.struct(*columns)).alias("m")).select("tree_id", "message_id", "m.*"), "messages")
+    messages = messages.withColumn("parent_id", F.nullif("parent_id", "message_id"))
     levels = _jumps(messages)
     answered = messages.select("tree_id", F.col("parent_id").alias("message_id"))
     leaves = messages.join(answered, ["tree_id", "message_id"], "left_anti").select(
@@ -102,11 +103,12 @@ def best_branches(messages: DataFrame, most: int = 1) -> DataFrame:
     chosen = leaves.withColumn("place", place).filter(F.col("place") <= most)
     path = stored(chosen.select("tree_id", "leaf_id", "place", F.col("leaf_id").alias("message_id"), F.lit(0).alias("above")), "branches")
     for k in reversed(range(len(levels))):
+        # Each message met so far brings along the one 2^k above it. Reading ``path`` once keeps the plan short.
         jump = levels[k].select("tree_id", "message_id", F.col("above").alias("next"))
-        higher = path.join(jump, ["tree_id", "message_id"]).select(
-            "tree_id", "leaf_id", "place", F.col("next").alias("message_id"), (F.col("above") + 2**k).alias("above")
-        )
-        path = path.union(higher)
+        here = F.struct("message_id", "above")
+        higher = F.struct(F.col("next").alias("message_id"), (F.col("above") + 2**k).alias("above"))
+        met = F.when(F.col("next").isNull(), F.array(here)).otherwise(F.array(here, higher))
+        path = path.join(jump, ["tree_id", "message_id"], "left").select("tree_id", "leaf_id", "place", F.inline(met))
     return path.join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"]).drop("message_id")
 
 
