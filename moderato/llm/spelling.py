@@ -1,7 +1,7 @@
 """Spelling variants: words one edit apart, found by walking tries level by level.
 
-The words' tries are a table of edges. A walk is a row (word, position, node, edits): the
-word read up to ``position`` has led to ``node`` with so many edits. Each level joins all
+The words' tries are a table of edges. A walk is a row (word, rest, node, edits): the word
+read up to its position, where ``rest`` begins, has led to ``node`` with so many edits. Each level joins all
 walks with the edges that leave their nodes, and keeps those with at most one edit. A
 walk that ends with a word after one edit has found a neighbour.
 
@@ -54,33 +54,47 @@ def _node(spelling: Column, depth: Column, length: Column) -> Column:
     return F.xxhash64(F.substring(spelling, F.lit(1), depth), length, F.col("reversed"))
 
 
+def _sign(letters: Column) -> Column:
+    """One of 64 bits, by the first two of the letters."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(F.substring(letters, 1, 2)), F.lit(64)))
+
+
 def _edges(spellings: DataFrame) -> DataFrame:
-    """Edges (node, letters, left, child, ending): ``left`` counts the letters that follow until
-    the words end, and ``ending`` is the word that the edge completes, else null."""
+    """Edges (node, letters, left, child, ending, signs): ``left`` counts the letters that follow
+    until the words end, ``ending`` is the word that the edge completes, else null, and ``signs``
+    holds the bits of what follows in any of its words."""
     length = F.length("spelling")
     start = _start(length)
     step = F.ceil((length - start) / LEVELS).cast("int")
     parts = spellings.withColumn("top", F.explode(F.sequence(start, length - 1, step))).withColumn(
         "bottom", F.least(F.col("top") + step, length)
     )
-    return parts.select(
-        _node(F.col("spelling"), F.col("top"), length).alias("node"),
-        F.substring("spelling", F.col("top") + 1, F.col("bottom") - F.col("top")).alias("letters"),
-        (length - F.col("bottom")).alias("left"),
-        F.when(F.col("bottom") < length, _node(F.col("spelling"), F.col("bottom"), length)).alias("child"),
-        F.when(F.col("bottom") == length, F.col("word")).alias("ending"),
-    ).distinct()
+    return (
+        parts.groupBy(
+            _node(F.col("spelling"), F.col("top"), length).alias("node"),
+            F.substring("spelling", F.col("top") + 1, F.col("bottom") - F.col("top")).alias("letters"),
+            (length - F.col("bottom")).alias("left"),
+            F.when(F.col("bottom") < length, _node(F.col("spelling"), F.col("bottom"), length)).alias("child"),
+            F.when(F.col("bottom") == length, F.col("word")).alias("ending"),
+        )
+        .agg(F.bit_or(_sign(F.substring("spelling", F.col("bottom") + 1, length))).alias("signs"))
+    )
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs (word, near) of the distinct, non-null ``words(word)`` that differ by exactly one
-    inserted, deleted or replaced code point. Each pair comes in both directions, once."""
+    inserted, deleted or replaced code point. Each pair comes once in each direction."""
+    # Each pair is found once, from its longer word or, with equal lengths, from the first in
+    # code-point order. Walks that look for longer words would be by far the most.
     spellings = _spellings(words)
     edges = stored(_edges(spellings), "trie_edges")
-    near_length = F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda d: F.length("word") + d))
-    position = _start(F.col("near_length"))
+    near_length = F.explode(F.transform(F.array(F.lit(-1), F.lit(0)), lambda d: F.length("word") + d))
+    start = _start(F.col("near_length"))
     walks = spellings.withColumn("near_length", near_length).select(
-        "word", "reversed", position.alias("position"), _node(F.col("spelling"), position, F.col("near_length")).alias("node"), F.lit(0).alias("edits")
+        "word",
+        F.substring("spelling", start + 1, F.length("word")).alias("rest"),
+        _node(F.col("spelling"), start, F.col("near_length")).alias("node"),
+        F.lit(0).alias("edits"),
     )
     found = []
     for _ in range(LEVELS):
@@ -88,27 +102,30 @@ def near_words(words: DataFrame) -> DataFrame:
         found.append(walks.filter("ending is not null").select("word", F.col("ending").alias("near")))
         walks = walks.filter("ending is null").drop("ending")
     pairs = reduce(DataFrame.union, found).distinct()
-    return pairs.filter(F.levenshtein("word", "near", 1) == 1)
+    pairs = pairs.filter(F.levenshtein("word", "near", 1) == 1)
+    return pairs.union(pairs.select("near", "word"))
 
 
 def _next_level(walks: DataFrame, edges: DataFrame) -> DataFrame:
     """All walks one edge further, with ``ending`` set where they have found a near word."""
-    spelling = F.when(F.col("reversed"), F.reverse("word")).otherwise(F.col("word"))
-    ahead = walks.join(edges, "node").withColumn("rest", F.substring(spelling, F.col("position") + 1, F.length("word")))
-    # As long as the words' remaining lengths differ, the letter too many or too few is still ahead.
-    level = F.length("rest") - F.col("left")
     step = F.length("letters")
-    taken = ahead.withColumn("taken", F.explode(F.array_distinct(F.array(step, level)))).filter(
-        (F.col("taken") >= 0) & (F.abs(F.col("taken") - step) <= 1 - F.col("edits"))
-    )
-    apart = F.levenshtein(F.substring("rest", F.lit(1), F.col("taken")), F.col("letters"), 1)
-    edits = F.col("edits") + F.col("apart")
-    return (
-        taken.withColumn("apart", apart)
-        .filter((F.col("apart") >= 0) & (edits <= 1))
-        .filter((edits == 0) & F.col("ending").isNull() | (edits == 1) & (F.col("taken") == level))
-        .select("word", "reversed", (F.col("position") + F.col("taken")).alias("position"), F.col("child").alias("node"), edits.alias("edits"), "ending")
-        .distinct()
+    # As long as a letter too many is still ahead, the remaining lengths differ.
+    even = F.length("rest") - F.col("left")
+    lengths = F.when((F.col("edits") == 1) | (step == even), F.array(step)).otherwise(F.array(step, even))
+    taken = walks.join(edges, "node").withColumn("taken", F.explode(lengths))
+    part = F.substring("rest", F.lit(1), F.col("taken"))
+    same = part == F.col("letters")
+    unedited = same & (F.col("edits") == 0) & F.col("ending").isNull()
+    # After its edit a walk goes on only where the word's next letters may follow.
+    follows = (F.col("taken") == even) & (_sign(F.substring("rest", F.col("taken") + 1, F.lit(2))).bitwiseAND(F.col("signs")) != 0)
+    in_order = (part < F.col("letters")) | (F.col("taken") > step)
+    edited = follows & F.when(F.col("edits") == 1, same).otherwise(in_order & (F.levenshtein(part, F.col("letters"), 1) == 1))
+    return taken.filter(unedited | edited).select(
+        "word",
+        F.substring("rest", F.col("taken") + 1, F.length("rest")).alias("rest"),
+        F.col("child").alias("node"),
+        F.when(same, F.col("edits")).otherwise(1).alias("edits"),
+        "ending",
     )
 
 
