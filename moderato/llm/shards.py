@@ -80,6 +80,7 @@ def shuffled_shards(docs: DataFrame, n_shards: int = SHARDS, seed: int = 1, buck
             ticket, F.xxhash64(F.lit(seed), F.lit("bucket"), F.monotonically_increasing_id())
         ),
         "scattered",
+        "zstd",
     )
     buckets = drawn.groupBy(shard).agg(F.ceil(F.sum(text_size(F.col("text"))) / bucket_bytes).alias(bucket))
     placed = drawn.join(broadcast_if_small(buckets, BROADCAST_BUCKETS, n_shards), shard).withColumn(
@@ -90,7 +91,7 @@ def shuffled_shards(docs: DataFrame, n_shards: int = SHARDS, seed: int = 1, buck
     shuffled = placed.select(*columns, ticket).groupBy(shard, bucket).applyInArrow(
         _shuffle_bucket(seed, shard, bucket, ticket, slot), schema
     )
-    written = stored(shuffled, "shards")
+    written = stored(shuffled, "shards", "zstd")
     sizes = written.groupBy(shard, bucket).agg(F.count("*").alias("size"))
     before = Window.partitionBy(shard).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     firsts = stored(sizes.select(shard, bucket, F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first")), "first_slots")
