@@ -98,8 +98,8 @@ def pr_curve(
 ) -> DataFrame:
     """One point per distinct score of each group: predict toxic when score >= threshold.
 
-    Columns: group..., threshold, positives (label-1 rows at exactly this score),
-    tp, fp, precision, recall (0 when the group has no positive) and
+    Columns: group..., threshold, positives and negatives (rows of label 1 and 0 at
+    exactly this score), tp, fp, precision, recall (0 when the group has no positive) and
     f1 = 2PR / (P + R + 1e-9). No end point without a threshold is added.
     ``n_groups``, when the caller knows it, bounds the per-bucket offset table
     without counting it.
@@ -136,6 +136,7 @@ def pr_curve(
         *group_cols,
         "threshold",
         "positives",
+        "negatives",
         (F.col("pos_above") + F.sum("positives").over(running)).alias("tp"),
         (F.col("neg_above") + F.sum("negatives").over(running)).alias("fp"),
         "total_pos",
