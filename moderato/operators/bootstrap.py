@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moderato.session import cut_lineage
+
 #: Rows on one stretch of the score axis; a single score with more rows stays whole.
 STRETCH_ROWS = 20_000
 
@@ -61,8 +63,8 @@ def resampled_average_precision(curve: DataFrame, group_col: str, resamples: int
     results, however the curve is partitioned.
     """
     rows_down_to = F.col("tp") + F.col("fp")
-    points = curve.select(
-        group_col, "threshold", "positives", "negatives", F.floor((rows_down_to - 1) / STRETCH_ROWS).alias("stretch")
+    points = cut_lineage(
+        curve.select(group_col, "threshold", "positives", "negatives", F.floor((rows_down_to - 1) / STRETCH_ROWS).alias("stretch"))
     )
     sizes = points.groupBy(group_col, "stretch").agg(F.sum("positives").alias("toxic"), F.sum("negatives").alias("clean"))
     cells: dict[str, list[tuple[int, int, int]]] = {}

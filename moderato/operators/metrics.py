@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moderato.session import broadcast_if_small
+from moderato.session import broadcast_if_small, cut_lineage
 
 F1_EPSILON = 1e-9  # added to the curve F1's denominator
 CURVE_BUCKETS = 64
@@ -105,9 +105,12 @@ def pr_curve(
     without counting it.
     """
     group_cols = list(group_cols or [])
-    grouped = scores.groupBy(*group_cols, F.col(score_col).alias("threshold")).agg(
-        F.count_if(F.col(label_col) == 1).alias("positives"),
-        F.count_if(F.col(label_col) == 0).alias("negatives"),
+    # Read three times below: for the bucket bounds, the offsets and the curve.
+    grouped = cut_lineage(
+        scores.groupBy(*group_cols, F.col(score_col).alias("threshold")).agg(
+            F.count_if(F.col(label_col) == 1).alias("positives"),
+            F.count_if(F.col(label_col) == 0).alias("negatives"),
+        )
     )
     bounds = _score_bounds(grouped, buckets)
     bound_array = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
