@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from moderato.session import work_dir
 
+#: Bytes that a writing task gathers in memory before they go to its file.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it in any case."""
@@ -23,5 +26,5 @@ def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFram
     its own. ``compression`` names a Parquet codec, if not the session's own.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are cut into groups of about this many bytes, which bounds the arrays held at once.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 250_000
 
 
 def _byte_table(separators: list[int]) -> np.ndarray:
