@@ -13,16 +13,16 @@ from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moderato.llm.storage import free_name
-
 #: The pattern that the tokenizer's vocabulary was made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -79,17 +79,23 @@ def find_secrets(text: str, ranks: bytes) -> list[tuple[int, int, int]]:
     found = [(m.start(), m.end(), 0) for m in _ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), m.end(), 1) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), m.end(), 2) for m in _HEX.finditer(text)]
-    known = sorted(found)
+    found.sort()
+    starts, reach = [a for a, _, _ in found], list(accumulate((b for _, b, _ in found), max))
     users = [m.span(1) for m in _URL_USER.finditer(text)]
+    user_starts = [a for a, _ in users]
     for m in _LONG.finditer(text):
         start, end = m.span()
         if text[max(0, start - 1) : start + 2] == "://":
             start += 2
         if _PUBLIC.fullmatch(text, start, end):
             continue
-        if text[end : end + 1] == "@" and not any(a <= start and end <= b for a, b in users):
-            continue
-        if any(a < end and start < b for a, b, _ in known):
+        if text[end : end + 1] == "@":
+            user = bisect_right(user_starts, start) - 1
+            if user < 0 or users[user][1] < end:
+                continue
+        # The known spans that begin before this string ends: does any reach into it?
+        before = bisect_left(starts, end)
+        if before and reach[before - 1] > start:
             continue
         if _is_random(text[start:end], ranks):
             found.append((start, end, 3))
@@ -123,26 +129,23 @@ def without_secrets(docs: DataFrame, ranks: bytes, mask: str = "[secret]") -> Da
     Texts without secrets, null ones included, stay as they are, and so do all
     other columns.
     """
-    spans = free_name(docs, "secrets")
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("string")
-    def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        return pa.array([_masked(t, s, mask) for t, s in zip(texts.to_pylist(), secrets.to_pylist(), strict=True)], pa.string())
+    def masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array((_masked(t.as_py(), shared.value, mask) for t in texts), pa.string())
 
-    found = secret_spans(docs, ranks, spans)
-    text = F.when(F.size(spans) > 0, masked("text", spans)).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*docs.columns)
+    return docs.withColumn("text", masked(F.col("text").cast("string")))
 
 
-def _masked(text: str | None, secrets: list[dict], mask: str) -> str | None:
-    if not secrets:
-        return text
+def _masked(text: str | None, ranks: bytes, mask: str) -> str | None:
     parts, at = [], 0
-    for s in secrets:
-        if s["start"] >= at:
-            parts += [text[at : s["start"]], mask]
-        at = max(at, s["end"])
-    return "".join([*parts, text[at:]])
+    for start, end, _ in find_secrets(text or "", ranks):
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*parts, text[at:]]) if parts else text
 
 
 def _joined(spans: Column) -> Column:
