@@ -289,10 +289,11 @@ def train_select_model(spark: SparkSession, tables_dir: str, run_date: str | Non
 # --- evaluation ------------------------------------------------------------------------------
 
 
-def _metrics_rows(ws: Workspace) -> DataFrame:
-    """(split, system, threshold, pr_auc, tp, fp, fn, tn, precision, recall, f1) for dev and test."""
+def _metrics_rows(ws: Workspace, scores: DataFrame) -> DataFrame:
+    """(split, system, threshold, pr_auc, tp, fp, fn, tn, precision, recall, f1) for dev and test,
+    with ``scores`` judged at the locked threshold."""
     t = ws.threshold
-    scores = ws.primary_scores.filter(F.col("split").isin(*EVAL_SPLITS))
+    scores = scores.filter(F.col("split").isin(*EVAL_SPLITS))
     curve = M.pr_curve(scores.select("split", "p_toxic", "label"), group_cols=["split"], n_groups=len(EVAL_SPLITS))
     ap = M.average_precision(curve, ["split"]).select("split", F.col("average_precision").alias("pr_auc"))
     predicted = F.col("p_toxic") >= F.lit(t) if t is not None else F.lit(None).cast("boolean")
@@ -317,10 +318,9 @@ def _metrics_rows(ws: Workspace) -> DataFrame:
     return model.unionByName(baseline)
 
 
-def metrics_report(ws: Workspace, rows: DataFrame, run_date: str) -> DataFrame:
-    """The evaluation report as one nested row."""
-    t = ws.threshold
-    point = M.precision_floor_point(ws.dev_curve, TR.PRECISION_FLOOR).first()
+def metrics_report(rows: DataFrame, t: float | None, dev_curve: DataFrame, run_date: str, digits: str = ".6f") -> DataFrame:
+    """The evaluation report as one nested row; its audit line shows the threshold ``t`` as ``digits`` says."""
+    point = M.precision_floor_point(dev_curve, TR.PRECISION_FLOOR).first()
     floor = F.struct(
         F.lit(point["floor"]).cast("double").alias("floor"),
         F.lit(point["reachable"]).alias("reachable"),
@@ -337,11 +337,8 @@ def metrics_report(ws: Workspace, rows: DataFrame, run_date: str) -> DataFrame:
         return F.filter(F.col("_rows"), lambda r: (r["system"] == "model") & (r["split"] == split))[0]["pr_auc"]
 
     collected = rows.agg(F.collect_list(F.struct(*rows.columns)).alias("_rows"))
-    audit = (
-        F.format_string("test evaluated once on %s at threshold=%.6f", F.lit(run_date), F.lit(t))
-        if t is not None
-        else F.format_string("test evaluated once on %s at threshold=none", F.lit(run_date))
-    )
+    shown = "none" if t is None else format(t, digits)
+    audit = F.lit(f"test evaluated once on {run_date} at threshold={shown}")
     return collected.select(
         F.lit(t).cast("double").alias("operating_threshold"),
         F.lit(TR.REPORT_THRESHOLD_RULE).alias("threshold_selection_rule"),
@@ -363,19 +360,21 @@ def evaluate_lock_threshold(spark: SparkSession, tables_dir: str, run_date: str
     """
     ws = Workspace(spark, tables_dir)
     run_date = run_date or today()
-    rows = cut_lineage(_metrics_rows(ws))
+    rows = cut_lineage(_metrics_rows(ws, ws.primary_scores))
     model_dir = ws.save_primary(run_date)
-    store.write_report(metrics_report(ws, rows, run_date), f"{model_dir}/metrics")
+    store.write_report(metrics_report(rows, ws.threshold, ws.dev_curve, run_date), f"{model_dir}/metrics")
     ws.dev_curve.select("threshold", "tp", "fp", "precision", "recall", "f1").write.mode("errorifexists").parquet(f"{model_dir}/dev_pr_curve")
     M.confusion_matrix_long(_locked_counts(ws, EVAL_SPLITS, ws.primary_scores), "split").write.mode("errorifexists").parquet(f"{model_dir}/confusion")
     return rows
 
 
 def evaluation_report(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    """The one-row evaluation report: threshold, floor candidate, PR-AUC, model and baseline scores."""
+    """The one-row evaluation report of the complement model: its best threshold, floor candidate,
+    PR-AUC and scores at the locked threshold, and the baseline's scores."""
     ws = Workspace(spark, tables_dir)
-    rows = cut_lineage(_metrics_rows(ws))
-    report = metrics_report(ws, rows, run_date or today())
+    rows = cut_lineage(_metrics_rows(ws, ws.complement_scores))
+    locked, dev_curve = TR.lock_threshold(ws.complement_scores)
+    report = metrics_report(rows, locked.threshold, dev_curve, run_date or today(), ".6g")
     return report.select(
         "operating_threshold",
         "threshold_selection_rule",
@@ -423,8 +422,8 @@ def write_reports(spark: SparkSession, tables_dir: str, run_date: str | None = N
     run_date = run_date or today()
     out = work_dir(spark, "reports")
     comparison = store.write_report(comparison_report(ws, run_date), f"{out}/model_comparison_dev")
-    rows = cut_lineage(_metrics_rows(ws))
-    metrics = store.write_report(metrics_report(ws, rows, run_date), f"{out}/metrics")
+    rows = cut_lineage(_metrics_rows(ws, ws.primary_scores))
+    metrics = store.write_report(metrics_report(rows, ws.threshold, ws.dev_curve, run_date), f"{out}/metrics")
     return store.flatten_fields(comparison, "comparison").unionByName(store.flatten_fields(metrics, "metrics"))
 
 

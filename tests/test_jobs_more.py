@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from moderato.plans import corpus_jobs, message_jobs, model_jobs
@@ -271,12 +272,10 @@ def test_evaluation_outputs_agree(spark, small_tables):
             row = rows[(split, system)]
             assert (got.precision, got.recall, got.f1) == (row.precision, row.recall, row.f1)
     t = report.operating_threshold
-    expected_audit = f"test evaluated once on 2026-02-03 at threshold={t:.6f}" if t is not None else None
-    if expected_audit:
-        assert report.audit == expected_audit
+    assert report.audit == f"test evaluated once on 2026-02-03 at threshold={t:.6g}"
 
     fields = {(r.report, r.field): r.value for r in model_jobs.write_reports(spark, small_tables, "2026-02-03").collect()}
-    assert fields[("metrics", "audit")] == f'"{report.audit}"'
+    assert fields[("metrics", "audit")] == f'"test evaluated once on 2026-02-03 at threshold={t:.6f}"'
     assert fields[("metrics", "precision_floor_candidate.floor")] == "0.8"
     assert fields[("comparison", "ngram_range")] == "[2,4]" and fields[("comparison", "date")] == '"2026-02-03"'
     compared = {r.candidate: r for r in model_jobs.train_select_model(spark, small_tables).collect()}
@@ -287,6 +286,30 @@ def test_evaluation_outputs_agree(spark, small_tables):
     assert sum(r.is_leader for r in compared.values()) == sum(r.is_primary for r in compared.values()) == 1
 
 
+def test_report_follows_the_complement_model(spark, small_tables, tmp_path):
+    # Another candidate wins here; the report's own threshold and areas stay those of the complement model.
+    for name in ("comment_splits", "model_candidates"):
+        table = spark.read.parquet(f"{small_tables}/{name}.parquet")
+        if name == "model_candidates":
+            table = table.filter("variant = 'multinomial'").withColumn("preferred", F.lit(True))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    report = model_jobs.evaluation_report(spark, str(tmp_path), "2026-02-03").first()
+    areas = {r.split: r.average_precision for r in model_jobs.average_precision(spark, small_tables).collect()}
+    assert report.operating_threshold == model_jobs.best_f1_threshold(spark, small_tables).first().threshold
+    assert report.pr_auc.asDict() == areas
+    scores = {r.split: r for r in model_jobs.toxic_class_scores(spark, str(tmp_path)).collect()}
+    for split, row in scores.items():
+        assert report.model_toxic_class[split].asDict() == {k: row[k] for k in ("precision", "recall", "f1")}
+
+
+def test_audit_line_shows_six_digits(spark):
+    scored = [(split, system, 0.5, 0.5, 0.5, 0.5) for split in ("dev", "test") for system in ("model", "majority_baseline")]
+    rows = spark.createDataFrame(scored, "split string, system string, pr_auc double, precision double, recall double, f1 double")
+    curve = spark.createDataFrame([(0.5, 0.9, 0.5)], "threshold double, precision double, recall double")
+    shown = {t: model_jobs.metrics_report(rows, t, curve, "2026-02-03", ".6g").first().audit.split("=")[1] for t in (0.5, 1.5e-07, 0.98540870128)}
+    assert shown == {0.5: "0.5", 1.5e-07: "1.5e-07", 0.98540870128: "0.985409"}
+
+
 def test_validate_split_reports_three_rows(spark):
     from moderato.sources.corpus import validate_splits
 
