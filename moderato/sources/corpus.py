@@ -8,6 +8,9 @@ and 2 hate; the model only needs clean versus toxic, so 1 and 2 become label 1.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -252,36 +255,45 @@ def read_exported_splits(spark, out_dir: str) -> DataFrame:
     )
 
 
+def _files_by_header(spark, folder: str) -> list[list[str]]:
+    """The CSV files of a folder, grouped by their first line."""
+    lines = spark.read.text(folder).filter("_metadata.file_block_start = 0")
+    placed = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    headers = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    # Spark gives paths as URLs and takes them as they are.
+    return [[unquote(file) for file in row["files"]] for row in headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()]
+
+
 def read_csv_splits(spark, csv_dir: str) -> DataFrame:
     """Read the folders train, dev and test (or ``split=train`` and so on) of CSV files.
 
-    Columns are found by their header. An empty field is null; all other text
+    Columns are found by each file's own header. An empty field is null; all other text
     stays as it is, but where records end in CR LF, Spark reads line breaks inside
     fields as LF. Rows of files without comment_id get a free id each.
     """
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     parts = []
     for split in CANONICAL_SPLITS:
+        folder = f"{csv_dir}/{{split=,}}{split}"
         try:
-            part = (
-                spark.read.option("header", True)
-                .option("multiLine", True)
-                .option("escape", '"')
-                .csv(f"{csv_dir}/{{split=,}}{split}")
-            )
+            layouts = _files_by_header(spark, folder)
         except AnalysisException as err:
             raise CorpusError(f"no files for split {split} in {csv_dir}") from err
-        require_columns(part)
-        number = F.expr("try_cast(comment_id AS bigint)") if "comment_id" in part.columns else F.lit(None).cast("bigint")
-        parts.append(
-            part.select(
-                number.alias("comment_id"),
-                F.lit(split).alias("split"),
-                F.when(F.col("free_text") != "", F.col("free_text")).alias("free_text"),
-                F.expr("try_cast(label_id AS int)").alias("label_id"),
-                F.lit("comment_id" not in part.columns).alias("unnumbered"),
+        # Spark takes the first file's header for all files of a read.
+        for files in layouts if len(layouts) > 1 else [folder]:
+            part = reader.csv(files)
+            require_columns(part)
+            numbered = "comment_id" in part.columns
+            parts.append(
+                part.select(
+                    (F.expr("try_cast(comment_id AS bigint)") if numbered else F.lit(None).cast("bigint")).alias("comment_id"),
+                    F.lit(split).alias("split"),
+                    F.when(F.col("free_text") != "", F.col("free_text")).alias("free_text"),
+                    F.expr("try_cast(label_id AS int)").alias("label_id"),
+                    F.lit(not numbered).alias("unnumbered"),
+                )
             )
-        )
-    rows = parts[0].union(parts[1]).union(parts[2])
+    rows = reduce(DataFrame.union, parts)
     # Free ids are negative, so they never meet a given one.
     number = F.when(F.col("unnumbered"), -1 - F.monotonically_increasing_id()).otherwise(F.col("comment_id"))
     return rows.withColumn("comment_id", number).drop("unnumbered")

@@ -86,6 +86,23 @@ def test_csv_corpus_equals_the_table(spark, small_tables):
     assert rows(corpus_jobs.ingest_csv_corpus(spark, small_tables)) == rows(table.select(*columns))
 
 
+def test_csv_files_of_one_folder_with_different_columns(spark, tmp_path):
+    # Made-up files, also with names that need escaping in a URL.
+    for name, text in {
+        "train/a b%20c.csv": "comment_id,free_text,label_id\n1,one,0\n",
+        "train/b+.csv": "label_id,extra,comment_id,free_text\n2,x,2,two\n1,x,3,three\n",
+        "train/c.csv": "free_text,label_id\nfour,1\n",
+        "dev/a.csv": "comment_id,free_text,label_id\n5,five,0\n",
+        "test/a.csv": "comment_id,free_text,label_id\n6,six,0\n",
+    }.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    found = corpus_jobs.ingest_csv_corpus(spark, "", str(tmp_path)).select("comment_id", "free_text", "label_id").collect()
+    assert {(r.free_text, r.label_id, r.comment_id if r.comment_id > 0 else None) for r in found} == {
+        ("one", 0, 1), ("two", 2, 2), ("three", 1, 3), ("four", 1, None), ("five", 0, 5), ("six", 0, 6)
+    }
+
+
 def test_csv_files_of_other_layouts(spark, tmp_path):
     # Made-up files: other column orders, an extra column, line breaks and missing ids.
     for split, text in {
