@@ -4,8 +4,8 @@ Inputs are DataFrames of (group..., score, label) or (group..., predicted,
 label) with label 1 the toxic (positive) class. Everything is an aggregate
 grouped by the caller's group columns (split, model, cut), so one pass serves
 every group. The precision-recall curve never runs a global ordered window in a
-single task: scores are grouped, split into range buckets, cumulated inside
-each bucket and shifted by per-bucket offsets.
+single task: distinct scores are partitioned by range, cumulated inside each
+partition and shifted by what lies in the partitions above it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from moderato.session import broadcast_if_small, cut_lineage
 
 F1_EPSILON = 1e-9  # added to the curve F1's denominator
-CURVE_BUCKETS = 64
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
@@ -82,18 +81,12 @@ def confusion_matrix_long(counts: DataFrame, group_col: str) -> DataFrame:
     )
 
 
-def _score_bounds(grouped: DataFrame, buckets: int) -> list[float]:
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = grouped.approxQuantile("threshold", probs, 1.0 / (4 * buckets))
-    return sorted(set(bounds))
-
-
 def pr_curve(
     scores: DataFrame,
     score_col: str = "p_toxic",
     label_col: str = "label",
     group_cols: list[str] | None = None,
-    buckets: int = CURVE_BUCKETS,
+    buckets: int | None = None,
     n_groups: int | None = None,
 ) -> DataFrame:
     """One point per distinct score of each group: predict toxic when score >= threshold.
@@ -101,20 +94,18 @@ def pr_curve(
     Columns: group..., threshold, positives and negatives (rows of label 1 and 0 at
     exactly this score), tp, fp, precision, recall (0 when the group has no positive) and
     f1 = 2PR / (P + R + 1e-9). No end point without a threshold is added.
-    ``n_groups``, when the caller knows it, bounds the per-bucket offset table
-    without counting it.
+    ``buckets`` sets the number of score ranges worked on at once; by default it follows
+    the session's shuffle partitions and the data. ``n_groups``, when the caller knows it,
+    bounds the per-bucket offset table without counting it.
     """
     group_cols = list(group_cols or [])
-    # Read three times below: for the bucket bounds, the offsets and the curve.
-    grouped = cut_lineage(
-        scores.groupBy(*group_cols, F.col(score_col).alias("threshold")).agg(
-            F.count_if(F.col(label_col) == 1).alias("positives"),
-            F.count_if(F.col(label_col) == 0).alias("negatives"),
-        )
+    by_score = scores.groupBy(*group_cols, F.col(score_col).alias("threshold")).agg(
+        F.count_if(F.col(label_col) == 1).alias("positives"),
+        F.count_if(F.col(label_col) == 0).alias("negatives"),
     )
-    bounds = _score_bounds(grouped, buckets)
-    bound_array = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    grouped = grouped.withColumn("bucket", F.size(F.filter(bound_array, lambda b: b <= F.col("threshold"))))
+    ranges = by_score.repartitionByRange(*([buckets] if buckets else []), "threshold")
+    # Written once, so that every later step sees the same ranges.
+    grouped = cut_lineage(ranges.withColumn("bucket", F.spark_partition_id()))
 
     per_bucket = grouped.groupBy(*group_cols, "bucket").agg(
         F.sum("positives").alias("bucket_pos"), F.sum("negatives").alias("bucket_neg")
@@ -128,8 +119,8 @@ def pr_curve(
         F.coalesce(F.sum("bucket_neg").over(higher), F.lit(0)).alias("neg_above"),
         F.sum("bucket_pos").over(whole).alias("total_pos"),
     )
-    # At most (buckets + 1) x groups rows.
-    known = (len(bounds) + 1) * (n_groups or 1) if (not group_cols or n_groups) else None
+    # At most a row for each bucket and group.
+    known = grouped.rdd.getNumPartitions() * (n_groups or 1) if (not group_cols or n_groups) else None
     offsets = broadcast_if_small(offsets, 1_000_000, rows=known)
 
     running = Window.partitionBy(*group_cols, "bucket").orderBy(F.desc("threshold")).rowsBetween(

@@ -23,10 +23,11 @@ from moderato.functions.text import (
     lexicon_forms,
     nfc,
     pieces,
+    whitespace_tokens,
     words,
 )
 from moderato.operators import naive_bayes as nb
-from moderato.session import broadcast_if_small, cut_lineage
+from moderato.session import attach, cut_lineage
 
 MASK = "***"
 HIGHLIGHT_OPEN = '<span style="background: rgba(214, 39, 40, 0.85); border-radius: 4px; padding: 1px 3px;">'
@@ -155,8 +156,8 @@ def piece_rows(base: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def token_table(distinct_tokens: DataFrame, lexicon: list[str]) -> DataFrame:
-    """(norm, cleaned_words, toxic) for distinct NFC tokens: each is cleaned once."""
-    cleaned = distinct_tokens.select("norm", words(clean_after_nfc(F.col("norm"))).alias("cleaned_words"))
+    """``distinct_tokens`` with cleaned_words and toxic: each NFC token is cleaned once."""
+    cleaned = distinct_tokens.select("*", words(clean_after_nfc(F.col("norm"))).alias("cleaned_words"))
     toxic = F.exists("cleaned_words", lambda w: in_lexicon(lexicon_form(w), lexicon))
     return cleaned.withColumn("toxic", toxic)
 
@@ -182,49 +183,43 @@ def explain(
 
     Each distinct token is cleaned, matched and scored once (its words through
     one word-score table in which every distinct word is expanded once), and the
-    results reach every occurrence through a size-checked broadcast join, so the
-    token rows keep their message partitioning. The message margin is the sum of
-    its tokens' scores, which equals the score of the whole cleaned text unless a
-    tag can span white space; messages holding both '<' and '>' are therefore
-    scored from their whole cleaned text instead.
+    results reach every occurrence through a broadcast join; with too many distinct
+    tokens for that, only the frequent ones are broadcast. White space stays out of
+    these joins and comes back from the text when the display is put together. The
+    message margin is the sum of its tokens' scores, which equals the score of the
+    whole cleaned text unless a tag can span white space; messages holding both '<'
+    and '>' are therefore scored from their whole cleaned text instead.
     """
     keep = [c for c in (keep or []) if c not in (id_col, text_col)]
     base = cut_lineage(with_nfc(messages.select(id_col, text_col, *keep), text_col))
-    pieces_df = cut_lineage(piece_rows(base, id_col, text_col))
     has_tag = F.col("nfc_text").contains("<") & F.col("nfc_text").contains(">")
 
     # Distinct tokens are few next to token occurrences: clean, match and score
-    # each once, then attach the results to every occurrence with a hash join.
-    distinct_tokens = cut_lineage(token_table(pieces_df.filter("is_token").select("norm").distinct(), lexicon))
+    # each once, then attach the results to every occurrence.
+    used = base.select(F.explode(whitespace_tokens(F.col("nfc_text"))).alias("norm")).groupBy("norm")
+    distinct_tokens = cut_lineage(token_table(used.agg(F.count(F.lit(1)).alias("uses")), lexicon))
     doc_words = base.filter(has_tag).select(
         id_col, F.explode(words(clean_after_nfc(F.col("nfc_text")))).alias("word")
     )
-    vocab = distinct_tokens.select(F.explode("cleaned_words").alias("word")).union(doc_words.select("word")).distinct()
-    units = nb.sized_word_units(vocab, model)
-    token_scores = (
-        distinct_tokens.select("norm", "toxic", F.explode_outer("cleaned_words").alias("word"))
-        .join(units, "word", "left")
-        .groupBy("norm")
-        .agg(F.any_value("toxic").alias("toxic"), F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("units"))
+    token_words = distinct_tokens.select("norm", "uses", "toxic", F.explode("cleaned_words").alias("word"))
+    # A word is looked up once for each distinct token and each place in a tagged text.
+    units = nb.stored_word_units(token_words.select("word").union(doc_words.select("word")), model)
+    wordless = distinct_tokens.filter(F.size("cleaned_words") == 0).select("norm", "uses", "toxic", F.lit(0).cast("bigint").alias("units"))
+    token_scores = cut_lineage(
+        attach(token_words, units, "word", nb.MAX_BROADCAST_WORDS)
+        .groupBy("norm", "uses", "toxic")
+        .agg(F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("units"))
+        .unionByName(wordless)
     )
-    token_scores = broadcast_if_small(cut_lineage(token_scores), nb.MAX_BROADCAST_WORDS)
 
-    scored_pieces = pieces_df.join(token_scores, "norm", "left").select(
-        id_col, "ppos", "orig", "is_token", "start",
-        (F.col("is_token") & F.coalesce(F.col("toxic"), F.lit(False))).alias("toxic"),
-        F.when(F.col("is_token"), F.coalesce(F.col("units"), F.lit(0))).otherwise(F.lit(0)).alias("units"),
-    )
-    doc_units = (
-        doc_words.join(units, "word", "left")
-        .groupBy(id_col)
-        .agg(F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("doc_units"))
-    )
-    piece = F.struct("ppos", "orig", "is_token", "start", "toxic", "units")
-    assembled = scored_pieces.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(piece)).alias("_pieces"), F.sum("units").alias("token_units")
+    tokens = piece_rows(base, id_col, text_col).filter("is_token").select(id_col, "ppos", "orig", "norm", "start")
+    doc_units = nb.summed_units(doc_words, units, id_col, "doc_units")
+    token = F.struct("ppos", "orig", "start", "toxic", "units")
+    assembled = attach(tokens, token_scores, "norm", nb.MAX_BROADCAST_WORDS).groupBy(id_col).agg(
+        F.array_sort(F.collect_list(token)).alias("_tokens"), F.sum("units").alias("token_units")
     )
     spans = F.transform(
-        F.filter("_pieces", lambda p: p["is_token"]),
+        "_tokens",
         lambda p: F.struct(
             p["orig"].alias("word"),
             p["start"].alias("start"),
@@ -233,11 +228,16 @@ def explain(
             p["toxic"].alias("toxic"),
         ),
     )
-    display = F.array_join(F.transform("_pieces", lambda p: F.when(p["toxic"], F.lit(MASK)).otherwise(p["orig"])), "")
     out = (
-        base.join(assembled.select(id_col, "token_units", display.alias("_display"), spans.alias("spans")), id_col, "left")
+        base.join(assembled.select(id_col, "token_units", spans.alias("spans")), id_col, "left")
         .join(doc_units, id_col, "left")
     )
+    # White space and tokens take turns, so every second piece is a token.
+    masked_pieces = F.transform(
+        pieces(F.col(text_col)),
+        lambda p, i: F.when(~is_whitespace_piece(p) & F.get("spans", F.floor(i / 2).cast("int"))["toxic"], F.lit(MASK)).otherwise(p),
+    )
+    display = F.when(F.exists("spans", lambda s: s["toxic"]), F.array_join(masked_pieces, "")).otherwise(guard(F.col(text_col)))
     units_sum = F.when(has_tag, F.coalesce(F.col("doc_units"), F.lit(0))).otherwise(F.coalesce(F.col("token_units"), F.lit(0)))
     margin = _units_to_score(units_sum) + F.lit(model.margin_offset)
     p_toxic = nb.probability(F.col("margin"))
@@ -247,7 +247,7 @@ def explain(
         .withColumn("p_toxic", p_toxic)
         .withColumn("blocked", blocked)
         .withColumn("spans", F.coalesce(F.col("spans"), F.array().cast(SPAN_TYPE)))
-        .withColumn("display", F.coalesce(F.col("_display"), guard(F.col(text_col))))
+        .withColumn("display", display)
     )
     flagged = F.coalesce(F.col("blocked"), F.lit(False)) | F.exists("spans", lambda s: s["toxic"])
     return out.withColumn("flagged", flagged).select(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from moderato.functions.text import char_ngrams, clean_text, words
 from moderato.operators.ngrams import word_ngrams
-from moderato.session import broadcast_if_small, cut_lineage
+from moderato.session import attach, broadcast_if_small, cut_lineage
 
 VARIANTS = ("complement", "multinomial")
 WEIGHT_SCALE = float(2**32)
@@ -165,15 +165,15 @@ def fixed_point(weight: Column) -> Column:
 def word_units(distinct_words: DataFrame, weights: DataFrame, n_min: int, n_max: int, weight_col: str = "log_odds") -> DataFrame:
     """(word, units): a word's summed n-gram weights in fixed point; unknown n-grams add 0.
 
-    Every distinct word is expanded once. The join to the weight table is left to
+    Every distinct word is expanded once and keeps its other columns. The join to the weight table is left to
     the adaptive planner, which broadcasts it when its runtime size is small and
     shuffles both sides by n-gram otherwise.
     """
-    grams = distinct_words.select("word", F.explode(char_ngrams(F.col("word"), n_min, n_max)).alias("ngram"))
+    grams = distinct_words.select("*", F.explode(char_ngrams(F.col("word"), n_min, n_max)).alias("ngram"))
     w = weights.select("ngram", fixed_point(F.col(weight_col)).alias("_units"))
     return (
         grams.join(w, "ngram", "left")
-        .groupBy("word")
+        .groupBy(*distinct_words.columns)
         .agg(F.sum(F.coalesce(F.col("_units"), F.lit(0))).alias("units"))
     )
 
@@ -189,24 +189,24 @@ def model_weights_for_join(model: NaiveBayesModel) -> DataFrame:
     return broadcast_if_small(model.weights, MAX_BROADCAST_NGRAMS, rows=model.vocabulary_size)
 
 
-def sized_word_units(distinct_words: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """Word scores of ``distinct_words``, materialised and hinted for broadcast when
-    their counted size is within ``MAX_BROADCAST_WORDS``."""
-    units = cut_lineage(word_units(distinct_words, model_weights_for_join(model), model.n_min, model.n_max))
-    return broadcast_if_small(units, MAX_BROADCAST_WORDS)
+def stored_word_units(occurrences: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """(word, uses, units) of every distinct word of ``occurrences``, written once.
+
+    ``uses`` sums the column of that name, or counts rows where there is none.
+    """
+    uses = F.sum("uses") if "uses" in occurrences.columns else F.count(F.lit(1))
+    distinct_words = occurrences.groupBy("word").agg(uses.alias("uses"))
+    return cut_lineage(word_units(distinct_words, model_weights_for_join(model), model.n_min, model.n_max))
 
 
 def probability(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
-def _sum_units(doc_words: DataFrame, units: DataFrame, id_col: str, offset: float) -> DataFrame:
-    summed = (
-        doc_words.join(units, "word", "left")
-        .groupBy(id_col)
-        .agg(F.sum(F.coalesce(F.col("units"), F.lit(0))).alias("_units"))
-    )
-    return summed.select(id_col, (F.col("_units") / F.lit(WEIGHT_SCALE) + F.lit(offset)).alias("margin"))
+def summed_units(doc_words: DataFrame, units: DataFrame, id_col: str, name: str = "units") -> DataFrame:
+    """(id, name): the summed units of each document's words."""
+    scored = attach(doc_words, units, "word", MAX_BROADCAST_WORDS)
+    return scored.groupBy(id_col).agg(F.sum(F.coalesce(F.col("units"), F.lit(0))).alias(name))
 
 
 def predict(docs: DataFrame, model: NaiveBayesModel, id_col: str, cleaned_col: str = "cleaned") -> DataFrame:
@@ -216,11 +216,11 @@ def predict(docs: DataFrame, model: NaiveBayesModel, id_col: str, cleaned_col: s
     the bare offset (margin 0, p 0.5 for complement) and are never dropped.
     """
     doc_words = docs.select(id_col, F.explode(words(F.col(cleaned_col))).alias("word"))
-    units = sized_word_units(doc_words.select("word").distinct(), model)
-    margins = _sum_units(doc_words, units, id_col, model.margin_offset)
-    offset = F.lit(model.margin_offset)
+    sums = summed_units(doc_words, stored_word_units(doc_words, model), id_col, "_units")
+    margin = F.coalesce(F.col("_units"), F.lit(0)) / F.lit(WEIGHT_SCALE) + F.lit(model.margin_offset)
     return (
-        docs.join(margins, id_col, "left")
-        .withColumn("margin", F.coalesce(F.col("margin"), offset))
+        docs.join(sums, id_col, "left")
+        .withColumn("margin", margin)
         .withColumn("p_toxic", probability(F.col("margin")))
+        .drop("_units")
     )

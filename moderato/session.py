@@ -86,3 +86,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int, rows: int | None = None) ->
     if rows is None:
         rows = df.count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+# Keys that ``attach`` may broadcast because they are frequent; a key beyond them has
+# less than this share of all rows.
+MAX_FREQUENT_KEYS = 100_000
+
+
+def attach(rows: DataFrame, table: DataFrame, key: str, max_rows: int, max_frequent: int = MAX_FREQUENT_KEYS) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has one row per key; null where it has none.
+
+    ``uses`` of ``table`` says how many of ``rows`` have the key and is left out of the
+    result. Up to ``max_rows`` keys are broadcast. Of a larger table only the frequent keys
+    are, fewer than ``max_frequent`` whatever the data, and the rest is shuffled; no task
+    then gets all rows of a frequent key. ``table`` is read several times, ``rows`` twice
+    at most.
+    """
+    size = table.agg(F.count(F.lit(1)).alias("keys"), F.sum("uses").alias("uses")).first()
+    if size["keys"] <= max_rows:
+        return rows.join(F.broadcast(table.drop("uses")), key, "left")
+    is_frequent = F.col("uses") * F.lit(max_frequent) > F.lit(size["uses"])
+    frequent = F.broadcast(table.filter(is_frequent).drop("uses"))
+    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+    return rows.join(frequent, key).unionByName(others.join(table.filter(~is_frequent).drop("uses"), key, "left"))
