@@ -166,6 +166,18 @@ def _units_to_score(units: Column) -> Column:
     return units / F.lit(nb.WEIGHT_SCALE)
 
 
+def masked_display(text_col: str, spans_col: str = "spans") -> Column:
+    """The text with the tokens of its toxic spans masked and all else as typed."""
+
+    def shown(piece: Column, i: Column) -> Column:
+        # White space and tokens take turns, so every second piece is a token.
+        span = F.get(spans_col, F.floor(i / 2).cast("int"))
+        return F.when(~is_whitespace_piece(piece) & span["toxic"], F.lit(MASK)).otherwise(piece)
+
+    masked = F.transform(pieces(F.col(text_col)), shown)
+    return F.when(F.exists(spans_col, lambda s: s["toxic"]), F.array_join(masked, "")).otherwise(guard(F.col(text_col)))
+
+
 def explain(
     messages: DataFrame,
     model: nb.NaiveBayesModel,
@@ -232,12 +244,6 @@ def explain(
         base.join(assembled.select(id_col, "token_units", spans.alias("spans")), id_col, "left")
         .join(doc_units, id_col, "left")
     )
-    # White space and tokens take turns, so every second piece is a token.
-    masked_pieces = F.transform(
-        pieces(F.col(text_col)),
-        lambda p, i: F.when(~is_whitespace_piece(p) & F.get("spans", F.floor(i / 2).cast("int"))["toxic"], F.lit(MASK)).otherwise(p),
-    )
-    display = F.when(F.exists("spans", lambda s: s["toxic"]), F.array_join(masked_pieces, "")).otherwise(guard(F.col(text_col)))
     units_sum = F.when(has_tag, F.coalesce(F.col("doc_units"), F.lit(0))).otherwise(F.coalesce(F.col("token_units"), F.lit(0)))
     margin = _units_to_score(units_sum) + F.lit(model.margin_offset)
     p_toxic = nb.probability(F.col("margin"))
@@ -247,7 +253,7 @@ def explain(
         .withColumn("p_toxic", p_toxic)
         .withColumn("blocked", blocked)
         .withColumn("spans", F.coalesce(F.col("spans"), F.array().cast(SPAN_TYPE)))
-        .withColumn("display", display)
+        .withColumn("display", masked_display(text_col))
     )
     flagged = F.coalesce(F.col("blocked"), F.lit(False)) | F.exists("spans", lambda s: s["toxic"])
     return out.withColumn("flagged", flagged).select(

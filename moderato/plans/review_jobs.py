@@ -14,10 +14,9 @@ from moderato.operators import moderation as MOD
 from moderato.plans.workspace import Workspace, today
 from moderato.session import cut_lineage, work_dir
 from moderato.sources import store
+from moderato.sources.chat import utc_day
 from moderato.sources.corpus import labelled_corpus
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 # --- moderation by day --------------------------------------------------------------
 
@@ -39,8 +38,7 @@ def moderate_days_with_saved_model(
     ws = Workspace(spark, tables_dir)
     model_dir = model_dir or ws.save_primary(today())
     model, threshold = store.load_model(spark, model_dir), store.load_threshold(spark, model_dir)
-    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_DAY)).cast("int"))
-    msgs = ws.messages("text", "received_at").select("msg_id", "text", day.alias("day"))
+    msgs = ws.messages("text", "received_at").select("msg_id", "text", utc_day("received_at").alias("day"))
     if days is not None:
         msgs = msgs.filter(F.col("day").isin(*days))
     moderated = MOD.explain(msgs, model, threshold, ws.mask_words, "msg_id", "text", ["day"])
@@ -162,6 +160,62 @@ def disguise_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def collect_hard_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train comments that disguise a masked word, as labelled test cases for the moderation.
+
+    A row per comment, kind of disguise and word, with the first such spelling as typed:
+    letters set apart, letters repeated, letters starred out or digits in place of letters.
+    """
+    ws = Workspace(spark, tables_dir)
+    listed = ws.mask_words
+    words = F.broadcast(spark.createDataFrame([(w,) for w in listed], "word string"))
+    comments = labelled_corpus(ws.raw_corpus).filter((F.col("split") == "train") & F.col("free_text").isNotNull())
+    tokens = F.transform(
+        F.filter(MOD.piece_pairs("free_text"), lambda p: ~T.is_whitespace_piece(p["orig"])),
+        lambda p: F.struct(p["norm"], F.regexp_replace(F.lower(p["norm"]), f"[^*{T.LEXICON_ALPHABET}]", "").alias("plain")),
+    )
+    read = cut_lineage(MOD.with_nfc(comments, "free_text").select("comment_id", "free_text", "label", tokens.alias("tokens")))
+
+    single = read.select("comment_id", F.posexplode("tokens").alias("at", "token")).select("comment_id", "at", "token.*")
+    nothing = F.array().cast("array<struct<category:string,word:string>>")
+
+    def spelt(category: str, word: Column) -> Column:
+        return F.struct(F.lit(category).alias("category"), word.alias("word"))
+
+    as_digits = F.array(spelt("digits_for_letters", F.translate("plain", "4310", "aeio")))
+    as_elongated = F.transform(T.lexicon_forms(F.col("norm")), lambda form: spelt("elongation", form))
+    ways = F.concat(
+        F.when(F.col("plain").rlike("[4310]"), as_digits).otherwise(nothing),
+        F.when(F.col("plain").rlike(r"([^*])\1\1"), as_elongated).otherwise(nothing),
+    )
+    of_one_token = single.select("comment_id", "at", F.inline(ways)).join(words, "word")
+    starred = single.filter(F.col("plain").contains("*") & F.col("plain").rlike("[^*]")).join(
+        words, (F.length("plain") == F.length("word")) & F.like("word", F.replace("plain", F.lit("*"), F.lit("_")))
+    )
+    # One character per token, a blank for tokens of any other length.
+    letters = F.array_join(F.transform("tokens", lambda t: F.when(F.length(t["plain"]) == 1, t["plain"]).otherwise(" ")), "")
+    apart = read.select("comment_id", letters.alias("letters")).filter(F.col("letters").rlike("[^ ]{2}"))
+    lengths = F.array(*[F.lit(n) for n in sorted({len(w) for w in listed if len(w) > 1})]).cast("array<int>")
+    starts = apart.select("comment_id", "letters", F.explode(F.sequence(F.lit(0), F.length("letters") - 2)).alias("at"))
+    spaced = starts.select("comment_id", "at", F.explode(F.transform(lengths, lambda n: F.substring("letters", F.col("at") + 1, n))).alias("word"))
+
+    found = (
+        of_one_token.select("comment_id", "category", "word", "at")
+        .union(starred.select("comment_id", F.lit("stars_swapped"), "word", "at"))
+        .union(spaced.join(words, "word").select("comment_id", F.lit("spaced_letters"), "word", "at"))
+        .groupBy("comment_id", "category", "word")
+        .agg(F.min("at").alias("at"))
+    )
+    # Tokens and white space take turns in a text, which may begin with either.
+    pieces = T.pieces(F.col("free_text"))
+    first = 2 * F.col("at") + 1 + T.is_whitespace_piece(F.get(pieces, F.lit(0))).cast("int")
+    n_tokens = F.when(F.col("category") == "spaced_letters", F.length("word")).otherwise(1)
+    return found.join(read, "comment_id").select(
+        "comment_id", "category", "word", F.array_join(F.slice(pieces, first, 2 * n_tokens - 1), "").alias("spelling"),
+        F.col("free_text").alias("text"), "label",
+    )
+
+
 def review_lexicon_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxic and clean train and dev comments that each masked or proposed word hits.
 

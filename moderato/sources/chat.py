@@ -7,7 +7,7 @@ row per msg_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHAT_SCHEMA = (
@@ -15,6 +15,13 @@ CHAT_SCHEMA = (
     "received_at timestamp, text string"
 )
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(time: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(MICROS_PER_DAY)).cast("int"))
+
 
 def dedupe_deliveries(chat: DataFrame) -> DataFrame:
     """One row per msg_id with its delivery count and first and last receive times.

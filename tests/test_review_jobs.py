@@ -121,3 +121,24 @@ def test_csv_files_of_other_layouts(spark, tmp_path):
     (tmp_path / "dev" / "part.csv").write_text("free_text,label_id\nNA,9\n")
     with pytest.raises(CorpusError, match=re.escape("dev")):
         corpus_jobs.ingest_csv_corpus(spark, "", str(tmp_path))
+
+
+def test_hard_cases_are_found_as_typed(spark, tmp_path):
+    # Made-up comments that disguise made-up words.
+    texts = [
+        " n a\tm e x", "a n a m e", "naaaame NAAAME!", "n*m* **** n*mes", "n4m3 name", "n a b m e", "ná*e", None, "name", "t a o  t.aoo", "tooo t0o", "na me",
+    ]
+    comments = [(i, "train", text, i % 3) for i, text in enumerate(texts)] + [(90, "dev", "n4m3", 1)]
+    spark.createDataFrame(comments, "comment_id long, split string, free_text string, label_id int").write.parquet(f"{tmp_path}/comment_splits.parquet")
+    spark.createDataFrame([("mask", "name"), ("mask", "too"), ("mask", "to"), ("seed", "me")], "list_name string, word string").write.parquet(f"{tmp_path}/lexicon_words.parquet")
+    found = review_jobs.collect_hard_cases(spark, str(tmp_path)).collect()
+    assert sorted((r["comment_id"], r["category"], r["word"], r["spelling"]) for r in found) == [
+        (0, "spaced_letters", "name", "n a\tm e"),
+        (1, "spaced_letters", "name", "n a m e"),
+        (2, "elongation", "name", "naaaame"),
+        (3, "stars_swapped", "name", "n*m*"),
+        (4, "digits_for_letters", "name", "n4m3"),
+        (10, "digits_for_letters", "too", "t0o"),
+        (10, "elongation", "to", "tooo"),
+    ]
+    assert all(r["text"] == texts[r["comment_id"]] and r["label"] == int(r["comment_id"] % 3 > 0) for r in found)
