@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import brute
 from moderato.operators.ngrams import doc_ngram_counts
+from moderato.operators.sketches import vocabulary_size
 from moderato.plans.model_jobs import count_vectorize
 
 
@@ -32,3 +33,14 @@ def test_vectorized_comments_are_counted_where_they_are(spark, tmp_path, capsys)
     assert {(r.comment_id, r.ngram): r.n for r in vectors.collect()} == expected
     vectors.explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_vocabulary_estimates_are_made_once(spark, capsys):
+    rows = [(1, 1, "ab ab"), (2, 1, "abc"), (3, 2, "xyz"), (4, 3, "")]
+    sizes = vocabulary_size(spark.createDataFrame(rows, "msg_id bigint, room_id bigint, cleaned string"))
+    rooms = {1: "ab abc", 2: "xyz", 3: "", None: "ab abc xyz"}
+    messages = {1: 2, 2: 1, 3: 1, None: 4}
+    expected = {room: (len(set(brute.doc_ngrams(text))), messages[room]) for room, text in rooms.items()}
+    assert {r.room_id: (r.distinct_ngrams_est, r.messages) for r in sizes.collect()} == expected
+    sizes.explain()
+    assert "approx_count_distinct" not in capsys.readouterr().out
