@@ -22,7 +22,7 @@ MARKER = "▁"
 #: The table of distinct words starts anew beyond these sizes, which bounds its memory.
 TABLE_WORDS, TABLE_CHARACTERS = 400_000, 20_000_000
 #: Texts handled at once, in characters.
-GROUP_CHARACTERS = 2_000_000
+GROUP_CHARACTERS = 500_000
 
 _WORDS = re.compile(" ( *[^ ]*)")
 
@@ -84,8 +84,8 @@ class WordTable:
 
 def _groups(texts: pa.Array) -> Iterator[list[str]]:
     group, size = [], 0
-    for text in texts.to_pylist():
-        group.append(text or "")
+    for text in texts:
+        group.append(text.as_py() or "")
         size += len(group[-1])
         if size > GROUP_CHARACTERS:
             yield group
@@ -94,6 +94,28 @@ def _groups(texts: pa.Array) -> Iterator[list[str]]:
         yield group
 
 
+def _id_lists(model: bytes, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The ids of all texts in order, a group of texts at a time."""
+    processor = _processor(model)
+    by_word, table, end = segments_by_word(processor), WordTable(processor), processor.eos_id()
+    for group in (group for texts in batches for group in _groups(texts)):
+        if by_word:
+            found, ends = table.encode(group)
+        else:
+            lists = processor.encode(group, num_threads=1)
+            found, ends = np.array([i for x in lists for i in x], np.int32), np.cumsum([len(x) for x in lists])
+        closed = np.insert(found, ends, end)
+        limits = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).astype(np.int32)
+        yield pa.ListArray.from_arrays(pa.array(limits), pa.array(closed.astype(np.int32)))
+
+
+def _texts(model: bytes, lists: pa.Array) -> pa.Array:
+    """The text that each list of ids stands for."""
+    processor = _processor(model)
+    rows = (x.values.to_numpy().tolist() if x.is_valid else [] for x in lists)
+    return pa.array((processor.decode(x) for x in rows), pa.string())
+
+
 def piece_ids(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with a column of the text's ids and, last, the model's end id.
 
@@ -105,20 +127,7 @@ def piece_ids(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = _processor(shared.value)
-        by_word, table, end = segments_by_word(processor), WordTable(processor), processor.eos_id()
-        for texts in batches:
-            parts = []
-            for group in _groups(texts):
-                if by_word:
-                    found, ends = table.encode(group)
-                else:
-                    lists = processor.encode(group, num_threads=1)
-                    found, ends = np.array([i for x in lists for i in x], np.int32), np.cumsum([len(x) for x in lists])
-                closed = np.insert(found, ends, end)
-                limits = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).astype(np.int32)
-                parts.append(pa.ListArray.from_arrays(pa.array(limits), pa.array(closed.astype(np.int32))))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        yield from _id_lists(shared.value, batches)
 
     return docs.withColumn(ids, encode(F.col(text).cast("string")))
 
@@ -129,17 +138,31 @@ def decoded_text(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str =
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = _processor(shared.value)
         for lists in batches:
-            rows = (x.values.to_numpy().tolist() if x.is_valid else [] for x in lists)
-            yield pa.array([processor.decode(x) for x in rows], pa.string())
+            yield _texts(shared.value, lists)
 
     return docs.withColumn(decoded, decode(F.col(ids)))
 
 
+def piece_ids_and_text(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """The columns of :func:`piece_ids` and :func:`decoded_text` at once.
+
+    One Python process a task does both, which takes half the memory of one for each.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _id_lists(shared.value, batches):
+            yield pa.StructArray.from_arrays([lists, _texts(shared.value, lists)], ["ids", "decoded"])
+
+    both = docs.withColumn("_both", encode_and_decode(F.col(text).cast("string")))
+    return both.withColumns({ids: F.col("_both.ids"), decoded: F.col("_both.decoded")}).drop("_both")
+
+
 def encoded_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Per document: doc_id, number of ids, and digests of the ids and of the text decoded from them."""
-    both = decoded_text(piece_ids(docs.select("doc_id", "text"), model), model)
+    both = piece_ids_and_text(docs.select("doc_id", "text"), model)
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
