@@ -1,9 +1,25 @@
-"""Which texts the jobs on message tokens look at closely."""
+"""What the jobs on message tokens send through shuffles, and which texts they look at closely."""
 
 from pyspark.sql import functions as F
 
 from moderato.functions import text as T
 from moderato.operators import moderation as MOD
+from moderato.operators import naive_bayes as nb
+
+
+def shuffles_of_tokens(df, generator="explode"):
+    """The shuffles in ``df``'s plan that come after a text was split into rows."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    found = []
+    for i, line in enumerate(lines):
+        if f"Generate {generator}(" in line:
+            depth = depths[i]
+            for above, upper in zip(reversed(lines[:i]), reversed(depths[:i]), strict=True):
+                if upper < depth:
+                    depth = upper
+                    found += [above.strip()] if "Exchange" in above else []
+    return found
 
 
 def test_only_texts_that_may_hold_a_listed_word_are_checked_by_token(spark):
@@ -19,3 +35,12 @@ def test_lexicon_form_keeps_every_letter_of_the_alphabet(spark):
     kept = {c for c in letters if c in T.LEXICON_ALPHABET[6:] or c in "0123456789" or "a" <= c <= "z"}
     df = spark.createDataFrame([(c,) for c in letters], "c string")
     assert {r["c"] for r in df.filter(T.lexicon_form(F.col("c")) == F.col("c")).collect()} == kept
+
+
+def test_tokens_are_scored_where_their_message_lies(spark):
+    train = spark.createDataFrame([("ba bo", 0), ("xu ba", 1)], "text string, label int")
+    msgs = spark.createDataFrame([(1, "ba  xu"), (2, None)], "msg_id long, text string")
+    explained = MOD.explain(msgs, nb.fit(train), 0.5, ["xu"])
+    assert shuffles_of_tokens(explained, "posexplode") == []
+    spans = {r["msg_id"]: [(s["word"], s["start"], s["end"], s["toxic"]) for s in r["spans"]] for r in explained.collect()}
+    assert spans == {1: [("ba", 0, 2, False), ("xu", 4, 6, True)], 2: []}
