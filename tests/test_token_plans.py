@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from moderato.functions import text as T
 from moderato.operators import moderation as MOD
 from moderato.operators import naive_bayes as nb
+from moderato.plans import message_jobs
+from moderato.session import cut_lineage
 
 
 def shuffles_of_tokens(df, generator="explode"):
@@ -44,3 +46,16 @@ def test_tokens_are_scored_where_their_message_lies(spark):
     assert shuffles_of_tokens(explained, "posexplode") == []
     spans = {r["msg_id"]: [(s["word"], s["start"], s["end"], s["toxic"]) for s in r["spans"]] for r in explained.collect()}
     assert spans == {1: [("ba", 0, 2, False), ("xu", 4, 6, True)], 2: []}
+
+
+def test_word_scores_shuffle_words_without_their_messages(spark, small_tables, monkeypatch):
+    seen = []
+
+    def keep(df):
+        seen.append(df)
+        return cut_lineage(df)
+
+    monkeypatch.setattr(message_jobs, "cut_lineage", keep)
+    message_jobs.word_scores(spark, small_tables)
+    shuffles = shuffles_of_tokens(seen[0])
+    assert shuffles and not any("msg_id" in shuffle for shuffle in shuffles)
