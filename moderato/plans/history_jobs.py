@@ -71,7 +71,9 @@ def remask_history(spark: SparkSession, history_dir: str, lexicon: DataFrame, si
             F.filter(forms, lambda f: MOD.in_lexicon(f, new))
         )
 
-    hits = MOD.with_nfc(read_history(spark, history_dir)).withColumn("added", F.transform(tokens, added))
+    # Only texts that hold a new word can change.
+    candidates = MOD.with_nfc(read_history(spark, history_dir)).filter(MOD.may_match(F.col("nfc_text"), new))
+    hits = candidates.withColumn("added", F.transform(tokens, added))
     unmasked = F.exists(F.arrays_zip("added", "spans"), lambda t: (F.size(t["added"]) > 0) & ~t["spans"]["toxic"])
     spans = F.transform("spans", lambda s, i: s.withField("toxic", s["toxic"] | (F.size(F.get("added", i)) > 0)))
     # Written before the history changes, since it is read from there.

@@ -1,11 +1,13 @@
 """What the jobs on message tokens send through shuffles, and which texts they look at closely."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from moderato.functions import text as T
 from moderato.operators import moderation as MOD
 from moderato.operators import naive_bayes as nb
-from moderato.plans import message_jobs
+from moderato.plans import history_jobs, message_jobs
 from moderato.session import cut_lineage
 
 
@@ -59,3 +61,22 @@ def test_word_scores_shuffle_words_without_their_messages(spark, small_tables, m
     message_jobs.word_scores(spark, small_tables)
     shuffles = shuffles_of_tokens(seen[0])
     assert shuffles and not any("msg_id" in shuffle for shuffle in shuffles)
+
+
+def test_only_messages_that_may_hold_a_new_word_are_masked_again(spark, tmp_path, monkeypatch):
+    msgs = spark.createDataFrame([(i, t, t, 0.1, False, False, []) for i, t in enumerate(["xu ba", "ba"])], history_jobs.HISTORY_SCHEMA.rsplit(",", 1)[0])
+    spans = F.transform(F.split("text", " "), lambda w: F.struct(w.alias("word"), F.lit(0).alias("start"), F.lit(2).alias("end"), F.lit(0.0).alias("score"), F.lit(False).alias("toxic")))
+    history_jobs.save_history(msgs.withColumn("spans", spans), f"{tmp_path}/history")
+    day = datetime.datetime(2026, 1, 1, tzinfo=datetime.UTC)
+    lexicon = spark.createDataFrame([("xu", "mask", day)], "word string, list_name string, added_at timestamp")
+    asked = []
+
+    def none(text, words):
+        asked.append(words)
+        return F.lit(False)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(MOD, "may_match", none)
+        assert history_jobs.remask_history(spark, f"{tmp_path}/history", lexicon).isEmpty()
+    assert asked == [["xu"]]
+    assert [r["new_display"] for r in history_jobs.remask_history(spark, f"{tmp_path}/history", lexicon).collect()] == ["*** ba"]
