@@ -9,6 +9,8 @@ from moderato.operators import moderation as MOD
 from moderato.operators import naive_bayes as nb
 from moderato.plans import history_jobs, message_jobs
 from moderato.session import cut_lineage
+from moderato.sources.chat import CHAT_SCHEMA
+from moderato.streaming import moderation_stream
 
 
 def shuffles_of_tokens(df, generator="explode"):
@@ -26,6 +28,22 @@ def shuffles_of_tokens(df, generator="explode"):
     return found
 
 
+def optimised_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def kept_frames(monkeypatch, module):
+    """The frames that ``module`` writes as intermediates from now on."""
+    seen = []
+
+    def keep(df):
+        seen.append(df)
+        return cut_lineage(df)
+
+    monkeypatch.setattr(module, "cut_lineage", keep)
+    return seen
+
+
 def test_only_texts_that_may_hold_a_listed_word_are_checked_by_token(spark):
     # Texts made up for the test.
     texts = {"xin chào": False, "NGUUU, x": True, "ng<b u>u": True, "n.g.u": True, "ngu ngốc": True, "ngux": False, "": False, None: False}
@@ -80,3 +98,15 @@ def test_only_messages_that_may_hold_a_new_word_are_masked_again(spark, tmp_path
         assert history_jobs.remask_history(spark, f"{tmp_path}/history", lexicon).isEmpty()
     assert asked == [["xu"]]
     assert [r["new_display"] for r in history_jobs.remask_history(spark, f"{tmp_path}/history", lexicon).collect()] == ["*** ba"]
+
+
+def test_hourly_counts_clean_each_message_once(spark, tmp_path, monkeypatch):
+    train = spark.createDataFrame([("ba bo", 0), ("xu ba", 1)], "text string, label int")
+    at = datetime.datetime(2026, 1, 1, tzinfo=datetime.UTC)
+    # Messages made up for the test.
+    batch = spark.createDataFrame([(1, 7, 8, at, at, "x.u"), (2, 7, 8, at, at, "ba"), (3, 7, 8, at, at, None)], CHAT_SCHEMA)
+    written = kept_frames(monkeypatch, moderation_stream)
+    moderation_stream.hourly_batch_writer(nb.fit(train), None, ["xu"], f"{tmp_path}/out")(batch, 0)
+    assert "regexp_replace" not in optimised_plan(written[-1])
+    counts = moderation_stream.hourly_room_counts(spark, f"{tmp_path}/out").collect()
+    assert [(r["room_id"], r["messages"], r["flagged"]) for r in counts] == [(7, 3, 1)]
