@@ -8,6 +8,7 @@ from moderato.functions import text as T
 from moderato.operators import moderation as MOD
 from moderato.operators import naive_bayes as nb
 from moderato.plans import history_jobs, message_jobs
+from moderato.plans.workspace import Workspace
 from moderato.session import cut_lineage
 from moderato.sources.chat import CHAT_SCHEMA
 from moderato.streaming import moderation_stream
@@ -110,3 +111,7 @@ def test_hourly_counts_clean_each_message_once(spark, tmp_path, monkeypatch):
     assert "regexp_replace" not in optimised_plan(written[-1])
     counts = moderation_stream.hourly_room_counts(spark, f"{tmp_path}/out").collect()
     assert [(r["room_id"], r["messages"], r["flagged"]) for r in counts] == [(7, 3, 1)]
+
+
+def test_verdicts_clean_each_message_once(spark, small_tables):
+    assert "regexp_replace" not in optimised_plan(message_jobs.message_verdicts(Workspace(spark, small_tables)))
