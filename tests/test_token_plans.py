@@ -115,3 +115,11 @@ def test_hourly_counts_clean_each_message_once(spark, tmp_path, monkeypatch):
 
 def test_verdicts_clean_each_message_once(spark, small_tables):
     assert "regexp_replace" not in optimised_plan(message_jobs.message_verdicts(Workspace(spark, small_tables)))
+
+
+def test_masks_and_flags_need_no_offsets(spark):
+    train = spark.createDataFrame([("ba bo", 0), ("xu ba", 1)], "text string, label int")
+    msgs = spark.createDataFrame([(1, "ba  xu"), (2, None), (3, "bo")], "msg_id long, text string")
+    masked = MOD.explain(msgs, nb.fit(train), None, ["xu"]).select("msg_id", "display", "flagged")
+    assert "token_starts" not in optimised_plan(masked)
+    assert {tuple(r) for r in masked.collect()} == {(1, "ba  ***", True), (2, "", False), (3, "bo", False)}
