@@ -123,3 +123,10 @@ def test_masks_and_flags_need_no_offsets(spark):
     masked = MOD.explain(msgs, nb.fit(train), None, ["xu"]).select("msg_id", "display", "flagged")
     assert "token_starts" not in optimised_plan(masked)
     assert {tuple(r) for r in masked.collect()} == {(1, "ba  ***", True), (2, "", False), (3, "bo", False)}
+
+
+def test_flag_reasons_write_flagged_messages_only(spark, small_tables, monkeypatch):
+    written = kept_frames(monkeypatch, message_jobs)
+    reasons = message_jobs.flag_reasons(spark, small_tables)
+    assert not reasons.isEmpty()
+    assert "text" not in written[-1].columns and written[-1].filter("not flagged").isEmpty()
